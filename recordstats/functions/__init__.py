@@ -2,9 +2,9 @@
 
 from recordstats.functions.fields import (
     SIGNED_INT_PATTERN,
-    delimited_fields,
     field_at,
     fixed_width_slice,
+    has_fields,
     signed_int_value,
     trim_trailing,
 )
@@ -12,9 +12,9 @@ from recordstats.functions.text import is_palindrome, line_tokens
 
 __all__ = [
     "SIGNED_INT_PATTERN",
-    "delimited_fields",
     "field_at",
     "fixed_width_slice",
+    "has_fields",
     "is_palindrome",
     "line_tokens",
     "signed_int_value",

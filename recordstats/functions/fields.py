@@ -17,26 +17,35 @@ def _col(c: Column | str) -> Column:
 
 
 def trim_trailing(value: Column | str, sep: str) -> Column:
-    """``value`` without any run of ``sep`` characters at its end."""
-    return F.rtrim(_col(value), F.lit(sep))
+    """``value`` without any run of ``sep`` at its end."""
+    if len(sep) == 1:
+        return F.rtrim(_col(value), F.lit(sep))
+    return F.regexp_replace(_col(value), f"(?:{re.escape(sep)})+$", "")
 
 
-def delimited_fields(value: Column | str, sep: str = ",") -> Column:
-    """Fields of a delimited line, split at every ``sep`` with no quoting,
-    after dropping trailing empty fields (as Java's ``String.split`` does).
+def has_fields(value: Column | str, count: int, sep: str = ",") -> Column:
+    """True when splitting ``value`` at every ``sep`` (no quoting) leaves at
+    least ``count`` fields once trailing empty fields are dropped, as with
+    Java's ``String.split``; an empty line has one field.
 
-    ``sep`` is taken literally. An empty line gives one empty field.
+    Equivalently, the line without its trailing separators holds at least
+    ``count - 1`` separators. The test works on UTF-8 bytes and builds no
+    array of fields.
     """
-    if len(sep) == 1:
-        trimmed = trim_trailing(value, sep)
-    else:
-        trimmed = F.regexp_replace(_col(value), f"(?:{re.escape(sep)})+$", "")
-    return F.split(trimmed, re.escape(sep))
+    value = _col(value)
+    if count <= 1:
+        return value.isNotNull()
+    trimmed = trim_trailing(value, sep)
+    return F.octet_length(F.substring_index(trimmed, sep, count - 1)) < F.octet_length(trimmed)
 
 
-def field_at(fields: Column, index: int) -> Column:
-    """0-based field of a ``delimited_fields`` array, NULL when absent."""
-    return F.get(fields, index)
+def field_at(value: Column | str, index: int, sep: str = ",") -> Column:
+    """The 0-based field ``index`` of a delimited line (no quoting).
+
+    Meant for lines that ``has_fields`` accepts; on a line with fewer fields
+    it gives the last field.
+    """
+    return F.substring_index(F.substring_index(_col(value), sep, index + 1), sep, -1)
 
 
 def fixed_width_slice(value: Column | str, start: int, end: int) -> Column:

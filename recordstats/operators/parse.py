@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordstats.functions.fields import delimited_fields, field_at, fixed_width_slice
+from recordstats.functions.fields import field_at, fixed_width_slice, has_fields
 
 
 def _guarded(ok: Column, field: Column, line_id: Column, what: str) -> Column:
@@ -47,7 +47,7 @@ def delimited_problem(value: Column, sep: str, min_fields: int) -> Column:
     ``min_fields`` fields, NULL for a well-formed line."""
     return (
         F.when(value.isNull() | (value == ""), F.lit("empty"))
-        .when(F.size(delimited_fields(value, sep)) < min_fields, F.lit("short"))
+        .when(~has_fields(value, min_fields, sep), F.lit("short"))
         .otherwise(F.lit(None).cast("string"))
     )
 
@@ -64,21 +64,20 @@ def parse_delimited(
     """Fields of delimited lines by 0-based position, as raw strings.
 
     The line is split at every ``sep`` with no quoting and trailing empty
-    fields are dropped. A line needs ``min_fields`` fields (default: one more
+    fields are dropped; fields are cut from the raw bytes without building
+    an array. A line needs ``min_fields`` fields (default: one more
     than the highest requested index); shorter ones give no row, or fail the
     job with ``strict``.
     """
     need = min_fields if min_fields is not None else max(fields.values()) + 1
-    split = delimited_fields(F.col(col), sep)
-    ok = F.size(split) >= need
+    value = F.col(col)
+    ok = has_fields(value, need, sep)
+    cut = {n: field_at(value, i, sep) for n, i in fields.items()}
     if strict:
         lid = _line_id(lines)
-        parsed = [_guarded(ok, field_at(split, i), lid, "delimited").alias(n) for n, i in fields.items()]
+        parsed = [_guarded(ok, c, lid, "delimited").alias(n) for n, c in cut.items()]
         return lines.select(*_keep(lines, keep), *parsed)
-    staged = lines.select(*_keep(lines, keep), split.alias("_fields"))
-    return staged.where(F.size("_fields") >= need).select(
-        *_keep(lines, keep), *[field_at(F.col("_fields"), i).alias(n) for n, i in fields.items()]
-    )
+    return lines.where(ok).select(*_keep(lines, keep), *[c.alias(n) for n, c in cut.items()])
 
 
 def delimited_quarantine(
