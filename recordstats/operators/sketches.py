@@ -10,11 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct(df: DataFrame, col: str, group: Sequence[str] = (), out: str = "distinct", rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct values of ``col`` (per
-    ``group`` if given) as a double; ``rsd`` is the relative standard
-    deviation of the estimate."""
-    estimate = F.approx_count_distinct(col, rsd=rsd).cast("double").alias(out)
+def approx_distinct(df: DataFrame, col: str, group: Sequence[str] = (), out: str = "distinct", lg_config_k: int = 16) -> DataFrame:
+    """Estimated number of distinct values of ``col`` (per ``group`` if
+    given) as a double, from an HLL sketch with ``2 ** lg_config_k``
+    buckets.
+
+    Small sets are kept as exact coupon lists, so low counts are (almost)
+    exact; large ones have a relative standard error of about
+    ``1.04 / sqrt(2 ** lg_config_k)`` (0.4% at the default), whatever the
+    partitioning, since sketches merge without loss.
+    """
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k)).cast("double").alias(out)
     if group:
         return df.groupBy(*group).agg(estimate)
     return df.agg(estimate)

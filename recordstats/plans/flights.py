@@ -110,11 +110,11 @@ def well_formed_per_origin(lines: DataFrame) -> DataFrame:
     return count_by_key(parse_flights(lines, keep=()), "origin")
 
 
-def approx_distinct_routes_per_airport(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_routes_per_airport(lines: DataFrame, lg_config_k: int = 16) -> DataFrame:
     """``(airport, dests)``: estimated distinct destinations per origin over
     departed flights."""
     flights = parse_flights(lines, keep=()).where(F.col("cancelled") == "0")
-    return approx_distinct(flights.select(F.col("origin").alias("airport"), "dest"), "dest", group=["airport"], out="dests", rsd=rsd)
+    return approx_distinct(flights.select(F.col("origin").alias("airport"), "dest"), "dest", group=["airport"], out="dests", lg_config_k=lg_config_k)
 
 
 def flight_line_validation(lines: DataFrame) -> DataFrame:

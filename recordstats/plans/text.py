@@ -115,10 +115,10 @@ def corpus_summary(lines: DataFrame) -> DataFrame:
     return stacked.agg(*[F.coalesce(F.sum(c), zero).cast("bigint").alias(c) for c in SUMMARY_COLUMNS])
 
 
-def approx_distinct_words(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """One row, ``distinct_words``: a HyperLogLog++ estimate of the number
+def approx_distinct_words(lines: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """One row, ``distinct_words``: a sketch estimate of the number
     of distinct tokens."""
-    return approx_distinct(words(lines), "word", out="distinct_words", rsd=rsd)
+    return approx_distinct(words(lines), "word", out="distinct_words", lg_config_k=lg_config_k)
 
 
 def approx_top_words(lines: DataFrame, k: int = 20, max_items_tracked: int = 10000) -> DataFrame:
