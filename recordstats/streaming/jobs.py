@@ -69,9 +69,12 @@ def daily_airport_traffic_updates(lines: DataFrame, lateness: str = "2 days") ->
     closed: when the newest flight date seen is ``lateness`` past its end.
     Lines for a closed day are dropped."""
     parsed = parse_flights(lines, keep=(), extra_fields={"year": 0, "month": 1, "day": 2})
-    dated = parsed.withColumn(
-        "flight_ts", F.try_to_timestamp(F.concat_ws("-", "year", "month", "day"), F.lit("yyyy-M-d"))
-    ).where(F.col("flight_ts").isNotNull())
+    # The flight day as a date, and its UTC midnight as the event time, so
+    # day boundaries do not depend on the session time zone.
+    day = F.try_to_date(F.concat_ws("-", "year", "month", "day"), "yyyy-M-d")
+    dated = parsed.withColumn("flight_ts", F.timestamp_seconds(F.unix_date(day).cast("bigint") * 86400)).where(
+        F.col("flight_ts").isNotNull()
+    )
     moves = F.array(
         F.when(F.col("cancelled") == "0", F.col("origin")), F.when(F.col("diverted") == "0", F.col("dest"))
     )
@@ -81,7 +84,8 @@ def daily_airport_traffic_updates(lines: DataFrame, lateness: str = "2 days") ->
         .groupBy(F.window("flight_ts", "1 day").alias("d"), "airport")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    return agg.select(F.to_date(F.col("d.start")).alias("flight_date"), "airport", "n")
+    start_day = (F.unix_seconds(F.col("d.start")) / 86400).cast("int")
+    return agg.select(F.date_from_unix_date(start_day).alias("flight_date"), "airport", "n")
 
 
 def _trigger(writer, trigger: dict | None):
