@@ -16,6 +16,7 @@ from recordstats.operators.aggregates import max_by_key, min_by_key, value_order
 from recordstats.operators.lookups import lookup_join
 from recordstats.operators.parse import fixed_width_problem
 from recordstats.operators.sketches import approx_quantiles
+from recordstats.session import checkpointed
 from recordstats.operators.weather import (
     GOOD_QUALITY_CODES,
     MISSING_TEMPERATURE,
@@ -104,14 +105,15 @@ def monthly_max_temperature_records(lines: DataFrame) -> DataFrame:
     """The valid readings that equal their month's maximum, ties and repeats
     kept: ``(line_id, month, max_temp, station, date)``.
 
-    The per-month maxima are a small aggregate; they are joined back to the
-    readings (broadcast when small enough), so no month's readings are ever
-    gathered in one task.
+    The per-month maxima are a small aggregate: they are computed once,
+    stored, size-checked and broadcast, and the readings are joined to them
+    on ``(month, temp)`` where they are, so no month's readings are ever
+    shuffled to one task.
     """
     readings = valid_readings(lines, fields=("month", "station", "date"), keep=("line_id",))
-    maxima = max_by_key(readings, "month", "temp", out="max_temp")
-    joined = lookup_join(readings, maxima, "month", "month", ["max_temp"], how="inner")
-    return joined.where(F.col("temp") == F.col("max_temp")).select("line_id", "month", "max_temp", "station", "date")
+    maxima = checkpointed(max_by_key(readings, "month", "temp", out="max_temp"))
+    joined = lookup_join(readings, maxima, ["month", "temp"], ["month", "max_temp"], ["max_temp"], how="inner")
+    return joined.select("line_id", "month", "max_temp", "station", "date")
 
 
 def station_max_temperature_named(lines: DataFrame, stations: DataFrame) -> DataFrame:

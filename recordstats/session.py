@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(
@@ -68,6 +68,13 @@ def shared_scratch(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared checkpoint folder, so
+    later uses (a size check, then a join) do not recompute it."""
+    shared_scratch(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_scratch_path(spark: SparkSession, label: str) -> str:
     """A path under the shared scratch folder that no one has used yet."""
     return f"{shared_scratch(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
