@@ -1,5 +1,6 @@
-"""Command line: ``spark-submit -m recordstats JOB INPUT OUTPUT [options]``
-or ``python -m recordstats JOB INPUT OUTPUT [options]``."""
+"""Command line: ``python -m recordstats JOB INPUT OUTPUT [options]``, or
+``spark-submit --py-files recordstats.zip recordstats/__main__.py JOB INPUT
+OUTPUT [options]`` on a cluster."""
 
 from __future__ import annotations
 

@@ -98,6 +98,15 @@ def airport_traffic_named(lines: DataFrame, airports: DataFrame) -> DataFrame:
     return lookup_join(traffic, airports, "airport", "iata", ["name", "city", "state"])
 
 
+def route_traffic_named(lines: DataFrame, airports: DataFrame) -> DataFrame:
+    """``(origin, dest, n, origin_name, dest_name)``: departed flights per
+    route with both airports' names (NULL when not in the list)."""
+    names = airports.select("iata", "name")
+    routes = route_counts(lines)
+    with_origin = lookup_join(routes, names.withColumnRenamed("name", "origin_name"), "origin", "iata", ["origin_name"])
+    return lookup_join(with_origin, names.withColumnRenamed("name", "dest_name"), "dest", "iata", ["dest_name"])
+
+
 def airport_traffic_distinct_lines(lines: DataFrame) -> DataFrame:
     """``(airport, n)`` over distinct line values, so repeated lines count
     once."""

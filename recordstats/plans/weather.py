@@ -88,6 +88,26 @@ def monthly_reading_counts(lines: DataFrame) -> DataFrame:
     )
 
 
+def station_reading_counts(lines: DataFrame) -> DataFrame:
+    """``(station, readings, missing, rejected, valid)`` per raw station id:
+    finds stations whose reports are mostly unusable."""
+    c = _classified(lines, ("station",))
+    return c.groupBy("station").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if("missing").alias("missing"),
+        F.count_if("rejected").alias("rejected"),
+        F.count_if(~F.col("missing") & ~F.col("rejected")).alias("valid"),
+    )
+
+
+def monthly_mean_temperature_by_station(lines: DataFrame) -> DataFrame:
+    """``(station, month, readings, mean_temp)``: a station climatology of
+    valid readings, pooled over years."""
+    return valid_readings(lines, fields=("station", "month"), keep=()).groupBy("station", "month").agg(
+        F.count(F.lit(1)).alias("readings"), F.avg("temp").alias("mean_temp")
+    )
+
+
 def reading_counts_by_quality(lines: DataFrame) -> DataFrame:
     """``(quality, readings, missing)`` per quality character."""
     c = _classified(lines, ())

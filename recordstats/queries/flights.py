@@ -204,6 +204,17 @@ AIRPORT_TRAFFIC_NAMED_SQL = f"""WITH {FLIGHTS_CTE}, {MOVEMENTS_CTE}, {TRAFFIC_CT
 SELECT t.airport, t.n, a.name, a.city, a.state FROM traffic t LEFT JOIN airports a ON a.iata = t.airport"""
 
 
+def route_traffic_named(spark: SparkSession, folder: str) -> DataFrame:
+    """``(origin, dest, n, origin_name, dest_name)``."""
+    return flights.route_traffic_named(flight_lines(spark, folder), read_lookup(spark, folder, "airports"))
+
+
+ROUTE_TRAFFIC_NAMED_SQL = f"""WITH {FLIGHTS_CTE},
+r AS (SELECT origin, dest, count(*) AS n FROM flights WHERE cancelled = '0' GROUP BY origin, dest)
+SELECT r.origin, r.dest, r.n, o.name AS origin_name, d.name AS dest_name
+FROM r LEFT JOIN airports o ON o.iata = r.origin LEFT JOIN airports d ON d.iata = r.dest"""
+
+
 def airport_traffic_distinct_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``(airport, n)`` over distinct line values."""
     return flights.airport_traffic_distinct_lines(flight_lines(spark, folder))

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from recordstats.operators.aggregates import value_order
 from recordstats.queries.flights import AIRPORT_TRAFFIC_SQL, TOP_AIRPORTS_SQL
-from recordstats.queries.text import PALINDROME_COUNT_SQL, WORD_COUNT_SQL
+from recordstats.queries.text import PALINDROME_COUNT_SQL, TOKENS_CTE, WORD_COUNT_SQL
 from recordstats.queries.weather import MONTHLY_MAX_TEMPERATURE_SQL
 from recordstats.session import new_scratch_path
 from recordstats.sources.lines import line_stream
@@ -22,6 +22,9 @@ MONTH_MAX = T.StructType([T.StructField("month", T.StringType()), T.StructField(
 TOP_AIRPORTS = T.StructType(
     [T.StructField("airport", T.StringType()), T.StructField("n", T.LongType()), T.StructField("position", T.IntegerType())]
 )
+TOP_WORDS = T.StructType(
+    [T.StructField("word", T.StringType()), T.StructField("n", T.LongType()), T.StructField("position", T.IntegerType())]
+)
 COPIES = T.StructType(
     [
         T.StructField("value", T.StringType()),
@@ -117,6 +120,20 @@ def top_airports_stream(spark: SparkSession, folder: str) -> DataFrame:
 TOP_AIRPORTS_STREAM_SQL = TOP_AIRPORTS_SQL
 
 
+def top_words_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty commonest tokens, republished after every batch."""
+    lines = _stream(spark, folder, "text_lines")
+    base = new_scratch_path(spark, "top-words-stream")
+    q = jobs.start_published(jobs.top_words_updates(lines, k=20), f"{base}/top", f"{base}/checkpoint", value_order("word", "n"))
+    q.awaitTermination()
+    return read_published(spark, f"{base}/top", TOP_WORDS)
+
+
+TOP_WORDS_STREAM_SQL = f"""WITH {TOKENS_CTE}, totals AS (SELECT word, count(*) AS n FROM tokens GROUP BY word)
+SELECT word, n, CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS position
+FROM totals ORDER BY n DESC, word LIMIT 20"""
+
+
 def flight_line_copies_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct flight line once with its copies and first arrival."""
     lines = _stream(spark, folder, "flight_lines")

@@ -141,6 +141,28 @@ SELECT month, count(*) AS readings,
 FROM readings GROUP BY month"""
 
 
+def station_reading_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """``(station, readings, missing, rejected, valid)`` per station."""
+    return weather.station_reading_counts(weather_lines(spark, folder))
+
+
+STATION_READING_COUNTS_SQL = f"""WITH {READINGS_CTE}
+SELECT station, count(*) AS readings,
+       count(*) FILTER (WHERE temp = 9999) AS missing,
+       count(*) FILTER (WHERE temp <> 9999 AND quality NOT IN ('0', '1', '4', '5', '9')) AS rejected,
+       count(*) FILTER (WHERE temp <> 9999 AND quality IN ('0', '1', '4', '5', '9')) AS valid
+FROM readings GROUP BY station"""
+
+
+def monthly_mean_temperature_by_station(spark: SparkSession, folder: str) -> DataFrame:
+    """``(station, month, readings, mean_temp)``."""
+    return weather.monthly_mean_temperature_by_station(weather_lines(spark, folder))
+
+
+MONTHLY_MEAN_TEMPERATURE_BY_STATION_SQL = f"""WITH {READINGS_CTE}, {VALID_CTE}
+SELECT station, month, count(*) AS readings, avg(temp) AS mean_temp FROM valid GROUP BY station, month"""
+
+
 def reading_counts_by_quality(spark: SparkSession, folder: str) -> DataFrame:
     """``(quality, readings, missing)``."""
     return weather.reading_counts_by_quality(weather_lines(spark, folder))

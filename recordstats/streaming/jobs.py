@@ -45,6 +45,11 @@ def top_airports_updates(lines: DataFrame, k: int = 5) -> DataFrame:
     return flights.airport_traffic(lines).orderBy(*value_order("airport", "n")).limit(k)
 
 
+def top_words_updates(lines: DataFrame, k: int = 20) -> DataFrame:
+    """The current ``k`` commonest tokens (complete output mode only)."""
+    return text.word_count(lines).orderBy(*value_order("word", "n")).limit(k)
+
+
 def line_copies_updates(lines: DataFrame) -> DataFrame:
     """Running ``(value, copies, first_received_at, first_line_id)`` per
     distinct line; the first arrival is the smallest ``received_at``, ties by
