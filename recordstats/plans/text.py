@@ -73,16 +73,40 @@ def word_count_distinct_lines(lines: DataFrame) -> DataFrame:
     return word_count(lines.select("value").distinct())
 
 
+def _marked_tokens(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per token, and one row with a NULL word for a line without
+    tokens; ``line`` is 1 on exactly one row of every line, ``empty_line`` and
+    ``space_line`` mark that row for empty and all-space lines."""
+    value = F.col("value")
+    flagged = lines.select(
+        *keep,
+        (value == "").alias("_empty"),
+        ((value != "") & (F.rtrim(value, F.lit(" ")) == "")).alias("_space"),
+        line_tokens(value).alias("_tokens"),
+    )
+    exploded = flagged.select(*keep, "_empty", "_space", F.posexplode_outer("_tokens").alias("_pos", "word"))
+    first = F.coalesce(F.col("_pos"), F.lit(0)) == 0
+    return exploded.select(
+        *keep,
+        "word",
+        first.cast("bigint").alias("line"),
+        (first & F.col("_empty")).cast("bigint").alias("empty_line"),
+        (first & F.col("_space")).cast("bigint").alias("space_line"),
+    )
+
+
 def source_token_counts(lines: DataFrame) -> DataFrame:
-    """``(source, lines, tokens, distinct_words)`` per source document."""
-    per_line = lines.select("source", F.coalesce(F.size(line_tokens(F.col("value"))), F.lit(0)).alias("t"))
-    sizes = per_line.groupBy("source").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("t").cast("bigint").alias("tokens")
+    """``(source, lines, tokens, distinct_words)`` per source document.
+
+    One pass: rows are combined per (source, word) first, so a document with
+    a huge vocabulary is spread over many tasks, then summed per source."""
+    per_word = _marked_tokens(lines, keep=("source",)).groupBy("source", "word").agg(
+        F.count("word").alias("n"), F.sum("line").alias("lines")
     )
-    vocab = word_count_by_source(lines).groupBy("source").agg(F.count(F.lit(1)).alias("distinct_words"))
-    joined = sizes.join(vocab, "source", "left")
-    return joined.select(
-        "source", "lines", "tokens", F.coalesce("distinct_words", F.lit(0)).cast("bigint").alias("distinct_words")
+    return per_word.groupBy("source").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("n").alias("tokens"),
+        F.count("word").alias("distinct_words"),
     )
 
 
@@ -93,26 +117,27 @@ def corpus_summary(lines: DataFrame) -> DataFrame:
     """One row: lines, empty lines, all-space lines, tokens, empty tokens,
     distinct words and palindromic tokens.
 
-    Line figures come from one pass over the lines and token figures from
-    the word totals; the two one-row partial results are stacked and summed,
-    so no join is needed.
+    One pass over the lines: tokens and per-line markers are combined per
+    word, then the per-word rows are summed into the single result row.
     """
-    value = F.col("value")
+    per_word = _marked_tokens(lines).groupBy("word").agg(
+        F.count("word").alias("n"),
+        F.sum("line").alias("lines"),
+        F.sum("empty_line").alias("empty_lines"),
+        F.sum("space_line").alias("space_lines"),
+    )
     zero = F.lit(0).cast("bigint")
-    line_part = lines.agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(value == "").alias("empty_lines"),
-        F.count_if((value != "") & (F.rtrim(value, F.lit(" ")) == "")).alias("space_lines"),
-    ).select("lines", "empty_lines", "space_lines", *[zero.alias(c) for c in SUMMARY_COLUMNS[3:]])
-    totals = word_count(lines)
-    word_part = totals.agg(
+    word = F.col("word")
+    result = per_word.agg(
+        F.sum("lines").alias("lines"),
+        F.sum("empty_lines").alias("empty_lines"),
+        F.sum("space_lines").alias("space_lines"),
         F.sum("n").alias("tokens"),
-        F.sum(F.when(F.col("word") == "", F.col("n")).otherwise(0)).alias("empty_tokens"),
-        F.count(F.lit(1)).alias("distinct_words"),
-        F.sum(F.when(is_palindrome(F.col("word")), F.col("n")).otherwise(0)).alias("palindromic_tokens"),
-    ).select(*[zero.alias(c) for c in SUMMARY_COLUMNS[:3]], "tokens", "empty_tokens", "distinct_words", "palindromic_tokens")
-    stacked = line_part.unionByName(word_part)
-    return stacked.agg(*[F.coalesce(F.sum(c), zero).cast("bigint").alias(c) for c in SUMMARY_COLUMNS])
+        F.sum(F.when(word == "", F.col("n")).otherwise(0)).alias("empty_tokens"),
+        F.count(word).alias("distinct_words"),
+        F.sum(F.when(is_palindrome(word), F.col("n")).otherwise(0)).alias("palindromic_tokens"),
+    )
+    return result.select(*[F.coalesce(F.col(c), zero).cast("bigint").alias(c) for c in SUMMARY_COLUMNS])
 
 
 def approx_distinct_words(lines: DataFrame, lg_config_k: int = 16) -> DataFrame:
