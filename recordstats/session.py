@@ -18,7 +18,8 @@ def build_session(
     Adaptive execution stays on so shuffle partitions are coalesced and
     skewed partitions split at run time; session time is UTC because the
     line tables store UTC instants; streaming state lives in RocksDB so
-    per-key state (such as one entry per distinct line) can exceed memory.
+    per-key state (such as one entry per distinct line) can exceed memory;
+    checkpoint files of a run are removed once nothing refers to them.
     ``shuffle_partitions`` should be sized
     so that one post-shuffle partition fits comfortably in executor memory
     (about 128-256 MB of shuffled data each).
@@ -29,6 +30,7 @@ def build_session(
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config(
             "spark.sql.streaming.stateStore.providerClass",
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

@@ -43,7 +43,8 @@ def scan_text(spark: SparkSession, path: str | list[str]) -> DataFrame:
     and the terminator is not kept; a leading UTF-8 byte-order mark is
     skipped; ``.gz`` files are decompressed; names starting with ``_`` or
     ``.`` are ignored; invalid UTF-8 becomes U+FFFD. ``source`` is the file
-    each line came from.
+    each line came from. Plain files are split across tasks; a ``.gz`` file
+    cannot be split, so gzip inputs should be many moderate files.
     """
     lines = spark.read.text(path)
     return lines.select(
