@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup list that is copied to every task instead of shuffled.
-BROADCAST_ROW_LIMIT = 1_000_000
+# Largest lookup list that is copied to every task instead of shuffled; a
+# worldwide airport or station list has tens of thousands of rows.
+BROADCAST_ROW_LIMIT = 200_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
