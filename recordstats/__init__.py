@@ -11,7 +11,7 @@ The package is organised by layer:
 * ``plans``      -- the jobs composed from the operators, as DataFrame
   functions and as file-to-file runs.
 * ``queries``    -- the jobs as functions of ``(spark, folder)`` over a folder
-  of line tables, with reference SQL beside them.
+  of line tables, with DuckDB SQL beside them that states their results.
 * ``streaming``  -- the same jobs as Structured Streaming queries.
 """
 

@@ -2,6 +2,6 @@
 line tables (``text_lines``, ``flight_lines``, ``weather_lines``) and the
 lookup lists (``airports``, ``stations``) as Parquet.
 
-Beside each function is its reference SQL (DuckDB dialect, over views named
+Beside each function is SQL in the DuckDB dialect (over views named
 after the tables) where the result can be stated exactly.
 """

@@ -18,7 +18,7 @@ def flight_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_line_table(spark, folder, "flight_lines")
 
 
-# Reference SQL. Fields: split at every comma with no quoting after dropping
+# DuckDB SQL stating the results. Fields: split at every comma with no quoting after dropping
 # trailing empty fields; a readable line has at least 24 fields.
 FLIGHTS_CTE = r"""flights AS (
   SELECT line_id, f[1] AS year, f[17] AS origin, f[18] AS dest, f[22] AS cancelled, f[24] AS diverted

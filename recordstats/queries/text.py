@@ -18,7 +18,7 @@ def text_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_line_table(spark, folder, "text_lines")
 
 
-# Reference SQL. Tokens: trailing U+0020 stripped, a non-empty all-space line
+# DuckDB SQL stating the results. Tokens: trailing U+0020 stripped, a non-empty all-space line
 # has none, otherwise split at every U+0020 (an empty line is one empty token).
 TOKENS_CTE = r"""tokens AS (
   SELECT line_id, source, unnest(range(len(t))) AS position, unnest(t) AS word

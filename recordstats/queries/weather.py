@@ -23,7 +23,7 @@ def weather_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_line_table(spark, folder, "weather_lines")
 
 
-# Reference SQL. A readable line has at least 93 characters and a temperature
+# DuckDB SQL stating the results. A readable line has at least 93 characters and a temperature
 # field [87, 92) that is an optional '+', an optional sign and ASCII digits.
 READINGS_CTE = r"""readings AS (
   SELECT line_id, substr(value, 5, 11) AS station, substr(value, 16, 8) AS date, substr(value, 16, 4) AS year,

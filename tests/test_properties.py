@@ -1,5 +1,6 @@
 """Generated inputs checked against brute-force definitions of the rules."""
 
+import re
 from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from recordstats.operators.flights import airport_movements, arrivals, departures, parse_flights
 from recordstats.operators.text import filter_palindromes, tokenize
-from recordstats.plans import flights, text
+from recordstats.plans import flights, text, weather
 from tests.conftest import lines_df
 
 
@@ -93,3 +94,42 @@ def test_top_is_prefix_of_sorted_traffic(spark, data_root):
     traffic = sorted(((r.airport, r.n) for r in flights.airport_traffic(lines).collect()), key=lambda r: (-r[1], r[0].encode()))
     top = [(r.airport, r.n) for r in flights.top_airports(lines).orderBy("position").collect()]
     assert top == traffic[:5]
+
+
+def java_temperature(line):
+    """The temperature of a weather line as a char-indexed Java parser reads
+    it: skip one '+' at 87, parse [87 or 88, 92) as a signed decimal int, or
+    None when the line is too short or the number does not parse."""
+    if len(line) < 93:
+        return None
+    raw = line[88:92] if line[87] == "+" else line[87:92]
+    if not re.fullmatch(r"[+-]?[0-9]+", raw):
+        return None
+    return int(raw)
+
+
+TEMP_CHARS = st.sampled_from(list("+-0123456789 A9"))
+WEATHER_ROW = st.tuples(
+    st.sampled_from(["01", "02", "12", "1x", " 3"]),
+    st.text(alphabet=TEMP_CHARS, min_size=5, max_size=5),
+    st.sampled_from(list("0123456789AM")),
+    st.sampled_from([93, 93, 120, 92, 0]),
+)
+
+
+@FAST
+@given(st.lists(WEATHER_ROW, min_size=1, max_size=30))
+def test_monthly_max_matches_java_parser(spark, rows):
+    values = []
+    for month, temp, quality, length in rows:
+        line = ("x" * 19 + month + "x" * 66 + temp + quality).ljust(length, "r")[: max(length, 0)]
+        values.append(line)
+    expected = {}
+    for v in values:
+        t = java_temperature(v)
+        if t is None or t == 9999 or v[92] not in "01459":
+            continue
+        m = v[19:21]
+        expected[m] = max(expected.get(m, t), t)
+    got = {r.month: r.max_temp for r in weather.monthly_max_temperature(lines_df(spark, values)).collect()}
+    assert got == expected
