@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordstats.operators.parse import delimited_quarantine, parse_delimited
@@ -21,6 +21,13 @@ from recordstats.operators.parse import delimited_quarantine, parse_delimited
 FLIGHT_FIELDS = {"origin": 16, "dest": 17, "cancelled": 21, "diverted": 23}
 FLIGHT_MIN_FIELDS = 24
 YEAR_FIELD = 0
+DATE_FIELDS = {"year": 0, "month": 1, "day": 2}
+
+
+def flight_day(flights: DataFrame) -> Column:
+    """The flight date from the year, month and day fields (NULL when they
+    do not form a calendar date, as in header lines)."""
+    return F.try_to_date(F.concat_ws("-", "year", "month", "day"), "yyyy-M-d")
 
 
 def parse_flights(

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from recordstats.operators.aggregates import count_by_key, top_k, top_k_per_group
 from recordstats.operators.flights import (
+    DATE_FIELDS,
     FLIGHT_MIN_FIELDS,
     YEAR_FIELD,
     airport_movements,
     arrivals,
     departures,
+    flight_day,
     parse_flights,
 )
 from recordstats.operators.lookups import lookup_join
@@ -62,6 +64,16 @@ def airport_traffic_by_year(lines: DataFrame) -> DataFrame:
     return count_by_key(airport_movements(flights, keep=("year",), with_kind=False), ["year", "airport"])
 
 
+def daily_airport_traffic(lines: DataFrame) -> DataFrame:
+    """``(flight_date, airport, n)``: movements per flight day and airport
+    over every line whose year, month and day form a date; nothing is
+    dropped for lateness."""
+    flights = parse_flights(lines, keep=(), extra_fields=DATE_FIELDS)
+    dated = flights.withColumn("flight_date", flight_day(flights)).where(F.col("flight_date").isNotNull())
+    moves = airport_movements(dated, keep=("flight_date",), with_kind=False)
+    return count_by_key(moves, ["flight_date", "airport"])
+
+
 def top_airports_by_year(lines: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` busiest airports of each year: ``(year, airport, n, position)``."""
     return top_k_per_group(airport_traffic_by_year(lines), "year", "airport", "n", k)

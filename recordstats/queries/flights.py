@@ -142,6 +142,24 @@ AIRPORT_TRAFFIC_BY_YEAR_SQL = (
 )
 
 
+def daily_airport_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """``(flight_date, airport, n)`` over all dated flight lines."""
+    return flights.daily_airport_traffic(flight_lines(spark, folder))
+
+
+DAILY_AIRPORT_TRAFFIC_SQL = r"""WITH f AS (
+  SELECT string_split(rtrim(value, ','), ',') AS f FROM flight_lines),
+flights AS (
+  SELECT try_strptime(f[1] || '-' || f[2] || '-' || f[3], '%Y-%m-%d')::DATE AS flight_date,
+         f[17] AS origin, f[18] AS dest, f[22] AS cancelled, f[24] AS diverted
+  FROM f WHERE len(f) >= 24),
+movements AS (
+  SELECT flight_date, origin AS airport FROM flights WHERE cancelled = '0' AND flight_date IS NOT NULL
+  UNION ALL
+  SELECT flight_date, dest FROM flights WHERE diverted = '0' AND flight_date IS NOT NULL)
+SELECT flight_date, airport, count(*) AS n FROM movements GROUP BY flight_date, airport"""
+
+
 def top_airports_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """``(year, airport, n, position)``: five busiest airports per year."""
     return flights.top_airports_by_year(flight_lines(spark, folder), k=5)

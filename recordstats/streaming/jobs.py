@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from recordstats.operators.aggregates import value_order
-from recordstats.operators.flights import flight_quarantine, parse_flights
+from recordstats.operators.flights import DATE_FIELDS, flight_day, flight_quarantine, parse_flights
 from recordstats.operators.weather import weather_quarantine
 from recordstats.plans import flights, text, weather
 from recordstats.streaming.sinks import changelog_writer, publisher
@@ -73,10 +73,10 @@ def daily_airport_traffic_updates(lines: DataFrame, lateness: str = "2 days") ->
     """``(flight_date, airport, n)`` per flight day, emitted once the day is
     closed: when the newest flight date seen is ``lateness`` past its end.
     Lines for a closed day are dropped."""
-    parsed = parse_flights(lines, keep=(), extra_fields={"year": 0, "month": 1, "day": 2})
+    parsed = parse_flights(lines, keep=(), extra_fields=DATE_FIELDS)
     # The flight day as a date, and its UTC midnight as the event time, so
     # day boundaries do not depend on the session time zone.
-    day = F.try_to_date(F.concat_ws("-", "year", "month", "day"), "yyyy-M-d")
+    day = flight_day(parsed)
     dated = parsed.withColumn("flight_ts", F.timestamp_seconds(F.unix_date(day).cast("bigint") * 86400)).where(
         F.col("flight_ts").isNotNull()
     )

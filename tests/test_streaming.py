@@ -96,3 +96,15 @@ def test_stream_traffic_equals_batch(spark, tmp_path):
         flights.airport_traffic(lines_df(spark, lines)), "airport", "n"
     )
     assert [r.reason for r in spark.read.parquet(str(tmp_path / "q")).collect()] == ["empty"]
+
+
+def test_watermarked_days_never_exceed_batch_days(spark, data_root):
+    from recordstats.queries import flights as flight_queries
+    from recordstats.queries import streams
+
+    folder = f"{data_root}/sf0.01"
+    full = {(r.flight_date, r.airport): r.n for r in flight_queries.daily_airport_traffic(spark, folder).collect()}
+    streamed = streams.daily_airport_traffic_watermarked(spark, folder).collect()
+    assert streamed
+    for r in streamed:
+        assert r.n <= full[(r.flight_date, r.airport)]
