@@ -2,7 +2,7 @@
 
 from recordstats.functions.fields import (
     SIGNED_INT_PATTERN,
-    field_at,
+    delimited_fields,
     fixed_width_slice,
     has_fields,
     signed_int_value,
@@ -12,7 +12,7 @@ from recordstats.functions.text import is_palindrome, line_tokens
 
 __all__ = [
     "SIGNED_INT_PATTERN",
-    "field_at",
+    "delimited_fields",
     "fixed_width_slice",
     "has_fields",
     "is_palindrome",

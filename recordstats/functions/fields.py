@@ -39,13 +39,11 @@ def has_fields(value: Column | str, count: int, sep: str = ",") -> Column:
     return F.octet_length(F.substring_index(trimmed, sep, count - 1)) < F.octet_length(trimmed)
 
 
-def field_at(value: Column | str, index: int, sep: str = ",") -> Column:
-    """The 0-based field ``index`` of a delimited line (no quoting).
-
-    Meant for lines that ``has_fields`` accepts; on a line with fewer fields
-    it gives the last field.
-    """
-    return F.substring_index(F.substring_index(_col(value), sep, index + 1), sep, -1)
+def delimited_fields(value: Column | str, sep: str = ",") -> Column:
+    """Fields of a delimited line, split at every ``sep`` (taken literally,
+    no quoting) after dropping trailing empty fields, as Java's
+    ``String.split`` gives them; an empty line has one empty field."""
+    return F.split(trim_trailing(value, sep), re.escape(sep))
 
 
 def fixed_width_slice(value: Column | str, start: int, end: int) -> Column:

@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordstats.functions.fields import field_at, fixed_width_slice, has_fields
+from recordstats.functions.fields import delimited_fields, fixed_width_slice, has_fields
 
 
 def _guarded(ok: Column, field: Column, line_id: Column, what: str) -> Column:
@@ -64,20 +64,22 @@ def parse_delimited(
     """Fields of delimited lines by 0-based position, as raw strings.
 
     The line is split at every ``sep`` with no quoting and trailing empty
-    fields are dropped; fields are cut from the raw bytes without building
-    an array. A line needs ``min_fields`` fields (default: one more
+    fields are dropped. A line needs ``min_fields`` fields (default: one more
     than the highest requested index); shorter ones give no row, or fail the
     job with ``strict``.
     """
     need = min_fields if min_fields is not None else max(fields.values()) + 1
-    value = F.col(col)
-    ok = has_fields(value, need, sep)
-    cut = {n: field_at(value, i, sep) for n, i in fields.items()}
+    cols = _keep(lines, keep)
+    # Each line is split once: the one-element explode is a generator, which
+    # Catalyst does not inline into the filter below, as it would a plain
+    # projection (splitting every line twice).
+    split = lines.select(*cols, F.explode(F.array(delimited_fields(F.col(col), sep))).alias("_fields"))
+    ok = F.size("_fields") >= need
+    cut = {n: F.get(F.col("_fields"), i) for n, i in fields.items()}
     if strict:
-        lid = _line_id(lines)
-        parsed = [_guarded(ok, c, lid, "delimited").alias(n) for n, c in cut.items()]
-        return lines.select(*_keep(lines, keep), *parsed)
-    return lines.where(ok).select(*_keep(lines, keep), *[c.alias(n) for n, c in cut.items()])
+        lid = _line_id(split)
+        return split.select(*cols, *[_guarded(ok, c, lid, "delimited").alias(n) for n, c in cut.items()])
+    return split.where(ok).select(*cols, *[c.alias(n) for n, c in cut.items()])
 
 
 def delimited_quarantine(
