@@ -41,3 +41,14 @@ def test_top_k_is_take_ordered(spark, data_root):
 def test_per_group_top_k_limits_before_shuffle(spark, data_root):
     df = text.top_words_by_source(spark, f"{data_root}/sf0.001")
     assert "WindowGroupLimit" in formatted(df)
+
+
+@pytest.mark.parametrize("query", [flights.airport_traffic, flights.route_counts, flights.parse_delimited])
+def test_flight_lines_are_split_once(spark, data_root, query):
+    assert formatted(query(spark, f"{data_root}/sf0.001")).count("split(") == 1
+
+
+def test_weather_and_validation_plans_do_not_split(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    assert "split(" not in formatted(flights.flight_line_validation(spark, folder))
+    assert "split(" not in formatted(weather.monthly_max_temperature(spark, folder))
