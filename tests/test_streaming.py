@@ -108,3 +108,17 @@ def test_watermarked_days_never_exceed_batch_days(spark, data_root):
     assert streamed
     for r in streamed:
         assert r.n <= full[(r.flight_date, r.airport)]
+
+
+def test_replayed_batch_is_not_committed_twice(spark, tmp_path):
+    from recordstats.streaming.sinks import changelog_writer, commit_batch
+
+    out = str(tmp_path / "log")
+    first = spark.createDataFrame([("a", 1)], "word string, n bigint")
+    changelog_writer(out)(first, 7)
+    replay = spark.createDataFrame([("a", 99)], "word string, n bigint")
+    assert not commit_batch(replay, out, 7)
+    schema = first.schema
+    assert [tuple(r) for r in read_latest(spark, out, ["word"], schema).collect()] == [("a", 1)]
+    assert commit_batch(spark.createDataFrame([("a", 2)], "word string, n bigint"), out, 8)
+    assert [tuple(r) for r in read_latest(spark, out, ["word"], schema).collect()] == [("a", 2)]
