@@ -101,3 +101,16 @@ def test_weather_run(spark, tmp_path):
     out = str(tmp_path / "mm")
     runs.run_monthly_max_temperature(spark, str(src), out, quarantine_path=str(tmp_path / "q"))
     assert _read_parts(out) == b"01\t111\n02\t-11\n"
+
+
+def test_command_line_and_parquet_input(spark, tmp_path):
+    from recordstats.__main__ import main
+    from tests.conftest import lines_df
+
+    table = str(tmp_path / "lines.parquet")
+    lines_df(spark, ["b a", "a", ""]).write.parquet(table)
+    out = str(tmp_path / "cli-out")
+    assert main(["word_count", table, out, "--format", "parquet", "--single-file"]) == 0
+    assert _read_parts(out) == b"\t1\na\t2\nb\t1\n"
+    with pytest.raises(FileExistsError):
+        main(["word_count", table, out, "--format", "parquet"])
