@@ -73,12 +73,14 @@ def parse_delimited(
     # Each line is split once: the one-element explode is a generator, which
     # Catalyst does not inline into the filter below, as it would a plain
     # projection (splitting every line twice).
-    split = lines.select(*cols, F.explode(F.array(delimited_fields(F.col(col), sep))).alias("_fields"))
+    split = lines.select(
+        *cols, _line_id(lines).alias("_lid"), F.explode(F.array(delimited_fields(F.col(col), sep))).alias("_fields")
+    )
     ok = F.size("_fields") >= need
     cut = {n: F.get(F.col("_fields"), i) for n, i in fields.items()}
     if strict:
-        lid = _line_id(split)
-        return split.select(*cols, *[_guarded(ok, c, lid, "delimited").alias(n) for n, c in cut.items()])
+        guarded = [_guarded(ok, c, F.col("_lid"), "delimited").alias(n) for n, c in cut.items()]
+        return split.select(*cols, *guarded)
     return split.where(ok).select(*cols, *[c.alias(n) for n, c in cut.items()])
 
 

@@ -87,7 +87,7 @@ def test_monthly_max_temperature_golden(spark):
 @pytest.mark.parametrize("bad", ["", "a,b,c", flight_line(["ATL", "ORD", "0", ""])])
 def test_flight_strict_mode_fails_on_malformed(spark, bad):
     lines = lines_df(spark, [flight_line(r) for r in FLIGHT_ROWS[1:3]] + [bad])
-    with pytest.raises(PySparkException):
+    with pytest.raises(PySparkException, match="malformed delimited line 2"):
         flights.airport_traffic(lines, strict=True).collect()
     lenient = {r.airport: r.n for r in flights.airport_traffic(lines).collect()}
     assert lenient == {"ATL": 2, "ORD": 1, "DFW": 1}
@@ -99,7 +99,7 @@ def test_flight_strict_mode_fails_on_malformed(spark, bad):
 )
 def test_weather_strict_mode_fails_on_malformed(spark, bad):
     lines = lines_df(spark, [weather_line(WEATHER_ROWS[1]), bad])
-    with pytest.raises(PySparkException):
+    with pytest.raises(PySparkException, match="malformed fixed-width line 1"):
         weather.monthly_max_temperature(lines, strict=True).collect()
     assert [tuple(r) for r in weather.monthly_max_temperature(lines).collect()] == [("01", 111)]
 
