@@ -122,3 +122,20 @@ def test_replayed_batch_is_not_committed_twice(spark, tmp_path):
     assert [tuple(r) for r in read_latest(spark, out, ["word"], schema).collect()] == [("a", 1)]
     assert commit_batch(spark.createDataFrame([("a", 2)], "word string, n bigint"), out, 8)
     assert [tuple(r) for r in read_latest(spark, out, ["word"], schema).collect()] == [("a", 2)]
+
+
+def test_compacted_changelog_reads_the_same(spark, tmp_path):
+    from recordstats.streaming.sinks import commit_batch, compact_changelog
+
+    out = str(tmp_path / "log")
+    schema = spark.createDataFrame([], "word string, n bigint").schema
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 5)], [("b", 4)]]
+    for epoch, rows in enumerate(batches[:3]):
+        commit_batch(spark.createDataFrame(rows, schema), out, epoch)
+    assert compact_changelog(spark, out, ["word"], schema) == 2
+    assert compact_changelog(spark, out, ["word"], schema) is None
+    assert sorted(map(tuple, read_latest(spark, out, ["word"], schema).collect())) == [("a", 2), ("b", 1), ("c", 5)]
+    commit_batch(spark.createDataFrame(batches[3], schema), out, 3)
+    assert sorted(map(tuple, read_latest(spark, out, ["word"], schema).collect())) == [("a", 2), ("b", 4), ("c", 5)]
+    assert compact_changelog(spark, out, ["word"], schema) == 3
+    assert sorted(map(tuple, read_latest(spark, out, ["word"], schema).collect())) == [("a", 2), ("b", 4), ("c", 5)]
