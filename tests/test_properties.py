@@ -133,3 +133,25 @@ def test_monthly_max_matches_java_parser(spark, rows):
         expected[m] = max(expected.get(m, t), t)
     got = {r.month: r.max_temp for r in weather.monthly_max_temperature(lines_df(spark, values)).collect()}
     assert got == expected
+
+
+GROUPED = st.lists(
+    st.tuples(st.sampled_from(["hot", "hot", "hot", "g1", "g2", ""]), st.sampled_from(["a", "b", "c", "d", "B", "é", ""])),
+    min_size=1,
+    max_size=60,
+)
+
+
+@FAST
+@given(GROUPED, st.integers(min_value=1, max_value=4))
+def test_top_k_per_group_matches_sorting(spark, rows, k):
+    from recordstats.operators.aggregates import count_by_key, top_k_per_group
+
+    counts = Counter(rows)
+    expected = []
+    for g in sorted({g for g, _ in rows}):
+        ranked = sorted(((w, n) for (gg, w), n in counts.items() if gg == g), key=lambda r: (-r[1], r[0].encode()))
+        expected += [(g, w, n, i + 1) for i, (w, n) in enumerate(ranked[:k])]
+    df = spark.createDataFrame(rows, "g string, w string")
+    got = top_k_per_group(count_by_key(df, ["g", "w"]), "g", "w", "n", k=k).collect()
+    assert sorted(map(tuple, got)) == sorted(expected)
