@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordstats.operators.aggregates import value_order, with_position
+from recordstats.operators.aggregates import with_position
 from recordstats.operators.text import filter_palindromes as palindrome_rows
 from recordstats.operators.text import tokenize as token_rows
 from recordstats.plans import text
