@@ -12,6 +12,7 @@ def build_session(
     app_name: str = "recordstats",
     master: str | None = None,
     shuffle_partitions: int | None = None,
+    max_partition_bytes: str | None = None,
 ) -> SparkSession:
     """A session configured for these jobs.
 
@@ -22,7 +23,10 @@ def build_session(
     checkpoint files of a run are removed once nothing refers to them.
     ``shuffle_partitions`` should be sized
     so that one post-shuffle partition fits comfortably in executor memory
-    (about 128-256 MB of shuffled data each).
+    (about 128-256 MB of shuffled data each); since every job combines rows
+    per key before its shuffle, the shuffled data is far smaller than the
+    input. ``max_partition_bytes`` (such as ``"256m"``) sets the input split
+    size; the default of 128 MB suits line tables.
     """
     builder = (
         SparkSession.builder.appName(app_name)
@@ -42,6 +46,8 @@ def build_session(
             builder = builder.config("spark.ui.enabled", "false")
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if max_partition_bytes is not None:
+        builder = builder.config("spark.sql.files.maxPartitionBytes", max_partition_bytes)
     return builder.getOrCreate()
 
 
