@@ -13,6 +13,7 @@ def build_session(
     master: str | None = None,
     shuffle_partitions: int | None = None,
     max_partition_bytes: str | None = None,
+    ui: bool = False,
 ) -> SparkSession:
     """A session configured for these jobs.
 
@@ -26,7 +27,8 @@ def build_session(
     (about 128-256 MB of shuffled data each); since every job combines rows
     per key before its shuffle, the shuffled data is far smaller than the
     input. ``max_partition_bytes`` (such as ``"256m"``) sets the input split
-    size; the default of 128 MB suits line tables.
+    size; the default of 128 MB suits line tables. The web UI stays off
+    unless ``ui`` is set.
     """
     builder = (
         SparkSession.builder.appName(app_name)
@@ -34,6 +36,7 @@ def build_session(
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.ui.enabled", "true" if ui else "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config(
             "spark.sql.streaming.stateStore.providerClass",
@@ -42,8 +45,6 @@ def build_session(
     )
     if master is not None:
         builder = builder.master(master)
-        if master.startswith("local"):
-            builder = builder.config("spark.ui.enabled", "false")
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if max_partition_bytes is not None:

@@ -24,6 +24,7 @@ def test_scan_text_line_endings_bom_gzip_hidden_and_bad_utf8(spark, tmp_path):
         f.write(b"zipped line\n")
     (src / "_ignored.txt").write_bytes(b"skip me\n")
     (src / ".hidden.txt").write_bytes(b"skip me too\n")
+    # Deliberately corrupted UTF-8, made up for the test.
     (src / "c.txt").write_bytes(b"bad \xff byte\n\n  \n")
     got = sorted(r.value for r in scan_text(spark, str(src)).collect())
     assert got == sorted(["one", "two", "three", "four", "zipped line", "bad � byte", "", "  "])
@@ -73,6 +74,7 @@ def test_runs_file_to_file(spark, tmp_path):
 
 
 def test_flight_run_quarantine_and_strict(spark, tmp_path):
+    # Flight lines made up for the test.
     template = "2008,1,3,NA,NA,NA,NA,NA,NA,NA,NA,NA,NA,NA,NA,NA,{0},{1},NA,NA,NA,{2},NA,{3}"
     good = [template.format("ATL", "ORD", "0", "0"), template.format("ORD", "ATL", "0", "1")]
     src = tmp_path / "flights"

@@ -1,5 +1,6 @@
 """Worked examples for the five core jobs, including row order, ties and the
-lines a fail-fast run must refuse."""
+lines a fail-fast run must refuse. Every flight and weather row here is made
+up for the tests."""
 
 import pytest
 from pyspark.errors import PySparkException

@@ -1,4 +1,5 @@
-"""Generated inputs checked against brute-force definitions of the rules."""
+"""Generated inputs (made up by hypothesis) checked against brute-force
+definitions of the rules."""
 
 import re
 from collections import Counter

@@ -1,4 +1,5 @@
-"""Streaming jobs: many micro-batches, restarts from a checkpoint, late data."""
+"""Streaming jobs: many micro-batches, restarts from a checkpoint, late data.
+The flight lines here are made up for the tests."""
 
 import datetime as dt
 
