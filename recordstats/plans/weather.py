@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordstats.operators.aggregates import max_by_key, min_by_key, value_order, with_position
+from recordstats.operators.aggregates import count_by_key, max_by_key, min_by_key, top_k, value_order, with_position
 from recordstats.operators.lookups import lookup_join
 from recordstats.operators.parse import fixed_width_problem
 from recordstats.operators.sketches import approx_quantiles
@@ -100,6 +100,12 @@ def station_reading_counts(lines: DataFrame) -> DataFrame:
     )
 
 
+def top_stations_by_valid_readings(lines: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` stations with the most valid readings, ties by station id:
+    ``(station, n, position)``."""
+    return top_k(count_by_key(valid_readings(lines, fields=("station",), keep=()), "station"), "station", "n", k)
+
+
 def monthly_mean_temperature_by_station(lines: DataFrame) -> DataFrame:
     """``(station, month, readings, mean_temp)``: a station climatology of
     valid readings, pooled over years."""

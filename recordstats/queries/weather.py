@@ -154,6 +154,17 @@ SELECT station, count(*) AS readings,
 FROM readings GROUP BY station"""
 
 
+def top_stations_by_valid_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """``(station, n, position)`` of the five stations with most valid readings."""
+    return weather.top_stations_by_valid_readings(weather_lines(spark, folder), k=5)
+
+
+TOP_STATIONS_BY_VALID_READINGS_SQL = f"""WITH {READINGS_CTE}, {VALID_CTE},
+per_station AS (SELECT station, count(*) AS n FROM valid GROUP BY station)
+SELECT station, n, CAST(row_number() OVER (ORDER BY n DESC, station) AS INTEGER) AS position
+FROM per_station ORDER BY n DESC, station LIMIT 5"""
+
+
 def monthly_mean_temperature_by_station(spark: SparkSession, folder: str) -> DataFrame:
     """``(station, month, readings, mean_temp)``."""
     return weather.monthly_mean_temperature_by_station(weather_lines(spark, folder))
