@@ -145,6 +145,17 @@ FLIGHT_LINE_COPIES_STREAM_SQL = """SELECT value, count(*) AS copies, timezone('U
 FROM flight_lines GROUP BY value"""
 
 
+def weather_line_copies_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct weather line once with its copies and first arrival."""
+    lines = _stream(spark, folder, "weather_lines")
+    return _run_changelog(spark, jobs.line_copies_updates(lines), "weather-copies-stream", ["value"], COPIES)
+
+
+WEATHER_LINE_COPIES_STREAM_SQL = """SELECT value, count(*) AS copies, timezone('UTC', min(received_at)) AS first_received_at,
+       arg_min(line_id, (received_at, line_id)) AS first_line_id
+FROM weather_lines GROUP BY value"""
+
+
 def hourly_word_counts_by_arrival(spark: SparkSession, folder: str) -> DataFrame:
     """Word totals per hour of arrival over streamed text lines."""
     lines = _stream(spark, folder, "text_lines")
