@@ -49,3 +49,22 @@ def test_batch_quarantine_written_once(spark, tmp_path):
     assert merges.fold_airport_traffic(table, batch, "b1", str(tmp_path / "q"))
     assert not merges.fold_airport_traffic(table, batch, "b1", str(tmp_path / "q"))
     assert sorted(r.reason for r in spark.read.parquet(str(tmp_path / "q" / "batch=b1")).collect()) == ["empty", "short"]
+
+
+def test_totals_table_rejects_bad_arguments(spark, tmp_path):
+    import pytest
+
+    with pytest.raises(ValueError):
+        TotalsTable(spark, str(tmp_path / "t"), ["k"], "v", combine="avg")
+    table = TotalsTable(spark, str(tmp_path / "t"), ["k"], "v")
+    with pytest.raises(ValueError):
+        table.apply(spark.createDataFrame([("x", 1)], "k string, v bigint"), "../escape")
+    assert table.read() is None
+
+
+def test_scratch_paths_live_under_the_checkpoint_folder(spark):
+    from recordstats.session import new_scratch_path, shared_scratch
+
+    root = shared_scratch(spark)
+    a, b = new_scratch_path(spark, "x"), new_scratch_path(spark, "x")
+    assert a != b and a.startswith(root.rstrip("/")) and b.startswith(root.rstrip("/"))
