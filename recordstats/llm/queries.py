@@ -2,14 +2,43 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordstats.llm import ball_hash, content_sort, mixing
+from recordstats.llm import ball_hash, content_sort, mixing, packing, quality_rules, site_templates
 from recordstats.llm.tables import read_table
 from recordstats.session import checkpointed
 
 
+#: Documents that score less are rejected.
+GOOD = 0.7
+#: The id that ends a document in a training sequence.
+END_ID = 2
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, how likely its quality is good, from rules learned on the labelled ones."""
+    docs = read_table(spark, folder, "documents")
+    statistics = quality_rules.text_statistics(F.col("text"))
+    stats = checkpointed(docs.select("doc_id", *(column.alias(name) for name, column in statistics.items())))
+    ensemble = quality_rules.learn_quality(stats, read_table(spark, folder, "labels"))
+    scored = stats.select("doc_id", quality_rules.held_out(F.col("doc_id")).alias("held_out"), ensemble.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token ids in sequences of at most 4096, one row per piece."""
+    docs = read_table(spark, folder, "documents")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pack_texts(docs, tokenizer, END_ID)
+    return pieces.select(
+        F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"),
+        F.col("example_tokens").alias("doc_tokens"), "sequence_id", "offset",
+    )
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the one that stays of all texts equal to it without white space."""
     return content_sort.equal_texts(read_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
@@ -27,3 +56,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     mixed = mixing.with_copies(sizes, mixing.mixing_plan(sizes), id_col="id")
     taken = F.col("size") * F.col("mix.copies")
     return mixed.select(F.col("id").alias("doc_id"), "size", "mix.source_size", "mix.target", taken.alias("taken"), "source")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """For every web page, the text of its article."""
+    texts = site_templates.extract_text(read_table(spark, folder, "pages"))
+    return texts.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
