@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordstats.llm import ball_hash, content_sort, mixing, packing, quality_rules, site_templates
+from recordstats.llm import (
+    ball_hash, content_sort, disclosure, metric_join, mixing, packing, quality_rules, repeats, site_templates
+)
 from recordstats.llm.tables import read_table
 from recordstats.session import checkpointed
 
@@ -62,3 +64,36 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """For every web page, the text of its article."""
     texts = site_templates.extract_text(read_table(spark, folder, "pages"))
     return texts.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, where it holds identifiers or terms that give one away."""
+    found = disclosure.sanitise(read_table(spark, folder, "documents"))
+
+    def told(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    identifiers = F.filter("spans", lambda s: s["kind"] != "term")
+    return found.select(
+        F.col("id").alias("doc_id"), number("email"), number("ip"), number("card"), number("phone"),
+        F.sha2(told(identifiers), 256).alias("base_sha256"), told(F.col("spans")).alias("spans"),
+    )
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every embedding, how many others are nearly equal, and the group they form."""
+    found = metric_join.near_vectors(read_table(spark, folder, "embeddings")).withColumnRenamed("id", "vec_id")
+    return found.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, what is left without the strings of 400 bytes that occur elsewhere too."""
+    found = repeats.remove_repeats(read_table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        F.col("id").alias("doc_id"), (F.length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
