@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-import os
-from collections.abc import Callable, Iterable, Iterator
+import re
+from collections.abc import Iterable, Iterator
+from struct import pack
 from typing import NamedTuple
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +17,11 @@ from pyspark.sql import functions as F
 OUT = "id bigint, start bigint, length bigint, ids binary, loss_tokens bigint, example_tokens bigint, sequence_id bigint, offset bigint"
 ARROW_OUT = pa.schema([(c.split()[0], pa.binary() if c.endswith("binary") else pa.int64()) for c in OUT.split(", ")])
 #: Words whose ids a task remembers; beyond that it starts anew.
-WORDS_KEPT = 500_000
+WORDS_KEPT = 1_000_000
 #: What may follow a word's last letter or digit and is then always encoded on its own.
-TRAILING = b",.;:!?*$#%&|"
+TRAILING = ",.;:!?*$#%&|"
+#: Signs side by side, which may be one token, and marks that join the letter before them.
+TOGETHER, MARKS = re.compile(r"[^\w\s][^\w\s]"), re.compile("[\u0300-\u036f]")
 
 
 class Limits(NamedTuple):
@@ -135,39 +139,56 @@ def _packed(examples: Iterable[Piece], limits: Limits, window: int, least_cut: i
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), ARROW_OUT)], schema=ARROW_OUT)
 
 
-def word_encoder(tokenizer_file: str) -> Callable[[str], bytes]:
-    """A function from a text to its ids, as little-endian unsigned 32-bit numbers.
+def _byte_letters() -> str:
+    """The character that stands for each byte in a byte-level vocabulary: itself if it is printable, else the next from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = iter(range(256, 512))
+    return "".join(chr(b if b in printable else next(hidden)) for b in range(256))
 
-    For tokenizers that drop white space and never join two words: each word
-    is encoded once and remembered, which gives the ids of the whole text at a fraction of the time.
+
+class WordIds(dict):
+    """The ids of each word as little-endian unsigned 32-bit numbers, encoded when it is first asked for.
+
+    For byte-level tokenizers that lower-case, drop white space and never join
+    letters with anything else. Most words are letters with a few signs behind them, which the model encodes
+    without the other steps; all others take the whole way.
     """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    known: dict[bytes, bytes] = {}
-
-    def learn(words: Iterable[bytes]) -> None:
-        words = list(words)
-        encoded = tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        known.update(zip(words, (np.array(e.ids, "<u4").tobytes() for e in encoded)))
-
-    def encode(text: str) -> bytes:
-        words = text.encode().split()
-        if new := set(words).difference(known):
-            if len(known) > WORDS_KEPT:
-                known.clear()
-                new = set(words)
-            parts = {}
-            for word in new:
-                stem = word.rstrip(TRAILING)
-                if stem[-1:].isalnum() and b"<" not in word:
-                    parts[word] = stem.lower() if stem.isascii() else stem, word[len(stem) :]
-            learn((new - parts.keys()).union(*parts.values()).difference(known))
-            known.update((word, known[stem] + known[tail]) for word, (stem, tail) in parts.items())
-        return b"".join(map(known.__getitem__, words))
-
-    return encode
+
+    def __init__(self, tokenizer_file: str):
+        from tokenizers import Tokenizer
+
+        super().__init__()
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.model, self.letters = self.tokenizer.model, _byte_letters()
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= WORDS_KEPT:
+            self.clear()
+        ids = self[word] = self._encode_word(word)
+        return ids
+
+    def _encode_word(self, word: bytes) -> bytes:
+        if word.isalpha():
+            numbers = [token.id for token in self.model.tokenize(word.lower().decode())]
+            return pack(f"<{len(numbers)}I", *numbers)
+        text = word.decode()
+        stem = text.rstrip(TRAILING)
+        if len(stem) < len(text) and stem[-1:].isalnum() and "<" not in text:
+            return self[stem.encode()] + self[text[len(stem) :].encode()]
+        lower = normalize("NFC", text).lower()
+        if lower.isalpha() and max(lower) < "\u0370":  # beyond Latin, letters have more than one way to lower case
+            numbers = [token.id for token in self.model.tokenize(lower.encode().decode("latin-1").translate(self.letters))]
+        else:
+            numbers = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return pack(f"<{len(numbers)}I", *numbers)
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a whole text."""
+        if not ("_" in text or "<" in text or TOGETHER.search(text) or not text.isascii() and MARKS.search(text)):
+            # full stops and commas are then tokens of their own, and ASCII letters can be lower-cased at once
+            text = text.replace(",", " , ").replace(".", " . ")
+            return b"".join(map(self.__getitem__, text.encode().lower().split()))
+        return b"".join(map(self.__getitem__, text.encode().split()))
 
 
 def pack_texts(
@@ -187,12 +208,12 @@ def pack_texts(
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = word_encoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        words, end = WordIds(tokenizer_file), pack("<I", end_id)
 
         def examples() -> Iterator[Piece]:
             for batch in batches:
                 for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                    ids = np.frombuffer(encode(text.as_py() or "") + end, "<u4")
+                    ids = np.frombuffer(words.encode(text.as_py() or "") + end, "<u4")
                     yield Piece(doc_id, 0, ids, np.ones(len(ids), bool), len(ids))
 
         return _packed(examples(), limits, window, least_cut)
