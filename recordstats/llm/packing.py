@@ -14,13 +14,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordstats.llm.tables import WHITE_SPACE
+
 OUT = "id bigint, start bigint, length bigint, ids binary, loss_tokens bigint, example_tokens bigint, sequence_id bigint, offset bigint"
 ARROW_OUT = pa.schema([(c.split()[0], pa.binary() if c.endswith("binary") else pa.int64()) for c in OUT.split(", ")])
+#: A demand that fits nowhere.
+NEVER = 1e18
 #: Words whose ids a task remembers; beyond that it starts anew.
 WORDS_KEPT = 1_000_000
 #: What may follow a word's last letter or digit and is then always encoded on its own.
 TRAILING = ",.;:!?*$#%&|"
 #: Signs side by side, which may be one token, and marks that join the letter before them.
+SIGNS = bytes(ord("a") if chr(b).isalnum() or chr(b) in WHITE_SPACE else ord("!") for b in range(256))
 TOGETHER, MARKS = re.compile(r"[^\w\s][^\w\s]"), re.compile("[\u0300-\u036f]")
 
 
@@ -76,11 +81,11 @@ def fill_sequences(examples: Iterable[Piece], limits: Limits, window: int, least
     """
     coming = _cut_to_limits(examples, limits)
     waiting: list[Piece | None] = [None] * window
-    demand = np.full((window, 3), np.iinfo(np.int64).max)
+    demand = np.full((3, window), NEVER)
 
     def put(slot: int, piece: Piece | None) -> None:
         waiting[slot] = piece
-        demand[slot] = piece.demand() if piece else np.iinfo(np.int64).max
+        demand[:, slot] = piece.demand() if piece else NEVER
 
     for slot in range(window):
         put(slot, next(coming, None))
@@ -88,9 +93,9 @@ def fill_sequences(examples: Iterable[Piece], limits: Limits, window: int, least
     while any(piece is not None for piece in waiting):
         room, held = np.array(limits), []
         while room[0] and room[1]:
-            fits = (demand <= room).all(axis=1)
-            if fits.any():
-                slot = int(np.argmax(np.where(fits, demand @ (room / scale), -1.0)))
+            fits = (demand[0] <= room[0]) & (demand[1] <= room[1]) & (demand[2] <= room[2])
+            slot = int(np.argmax(np.where(fits, (room / scale) @ demand, -1.0)))
+            if fits[slot]:
                 piece, after = waiting[slot], next(coming, None)
             else:
                 slot = next((i for i, piece in enumerate(waiting) if piece is not None), None)
@@ -149,17 +154,23 @@ def _byte_letters() -> str:
 class WordIds(dict):
     """The ids of each word as little-endian unsigned 32-bit numbers, encoded when it is first asked for.
 
-    For byte-level tokenizers that lower-case, drop white space and never join
-    letters with anything else. Most words are letters with a few signs behind them, which the model encodes
-    without the other steps; all others take the whole way.
+    For byte-level tokenizers that lower-case, drop white space, never join
+    letters with anything else, and number their merges in order. The vocabulary then serves as byte
+    ranks, with a space for the end of a word, which encode letters fastest; all other words go through the tokenizer.
     """
 
     def __init__(self, tokenizer_file: str):
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.model, self.letters = self.tokenizer.model, _byte_letters()
+        end, byte_of = self.tokenizer.model.end_of_word_suffix, {letter: byte for byte, letter in enumerate(_byte_letters())}
+        ranks = {
+            bytes(byte_of[c] for c in token.removesuffix(end)) + b" " * token.endswith(end): number
+            for token, number in self.tokenizer.get_vocab(with_added_tokens=False).items()
+        }
+        self.letters = Encoding("letters", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= WORDS_KEPT:
@@ -169,7 +180,7 @@ class WordIds(dict):
 
     def _encode_word(self, word: bytes) -> bytes:
         if word.isalpha():
-            numbers = [token.id for token in self.model.tokenize(word.lower().decode())]
+            numbers = self.letters.encode_ordinary(word.lower().decode() + " ")
             return pack(f"<{len(numbers)}I", *numbers)
         text = word.decode()
         stem = text.rstrip(TRAILING)
@@ -177,18 +188,21 @@ class WordIds(dict):
             return self[stem.encode()] + self[text[len(stem) :].encode()]
         lower = normalize("NFC", text).lower()
         if lower.isalpha() and max(lower) < "\u0370":  # beyond Latin, letters have more than one way to lower case
-            numbers = [token.id for token in self.model.tokenize(lower.encode().decode("latin-1").translate(self.letters))]
+            numbers = self.letters.encode_ordinary(lower + " ")
         else:
             numbers = self.tokenizer.encode(text, add_special_tokens=False).ids
         return pack(f"<{len(numbers)}I", *numbers)
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text."""
-        if not ("_" in text or "<" in text or TOGETHER.search(text) or not text.isascii() and MARKS.search(text)):
-            # full stops and commas are then tokens of their own, and ASCII letters can be lower-cased at once
-            text = text.replace(",", " , ").replace(".", " . ")
-            return b"".join(map(self.__getitem__, text.encode().lower().split()))
-        return b"".join(map(self.__getitem__, text.encode().split()))
+        data = text.encode()
+        if text.isascii():
+            plain = b"!!" not in data.translate(SIGNS) and b"<" not in data
+        else:
+            plain = not ("_" in text or "<" in text or TOGETHER.search(text) or MARKS.search(text))
+        if plain:  # full stops and commas are tokens of their own, and ASCII letters can be lower-cased at once
+            data = data.lower().replace(b",", b" , ").replace(b".", b" . ")
+        return b"".join(map(self.__getitem__, data.split()))
 
 
 def pack_texts(
