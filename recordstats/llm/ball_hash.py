@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordstats.llm.components import connected_components
+from recordstats.llm.tables import ROW, numbered, without_rows
 from recordstats.session import checkpointed
 
 BITS = 64
@@ -92,3 +93,10 @@ def near_duplicates(
     lowest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = grouped.join(lowest, "component").select("print", "component_id")
     return rows.join(named, "print").select("id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, text_col: str = "text", shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """``docs`` with the first row of each group of near duplicates. ``docs`` has to be a plain scan; ids play no part."""
+    rows = numbered(docs)
+    groups = near_duplicates(rows, ROW, text_col, shingle_words, max_bits)
+    return without_rows(rows, groups.where("id != component_id").select(F.col("id").alias(ROW)))

@@ -99,16 +99,18 @@ def mixing_plan(
     return checkpointed(planned.alias("t").join(closing.alias("s"), of_source, "left").select("t.*", "closing"))
 
 
-def with_copies(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", source_col: str = "source", seed: int = 7) -> DataFrame:
-    """``docs`` and the struct ``mix``: source_size and target of the source, and ``copies``, how often the row is taken.
+def with_copies(
+    docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", source_col: str = "source", mix_col: str = "mix", seed: int = 7
+) -> DataFrame:
+    """``docs`` and the struct ``mix_col``: source_size and target of the source, and ``copies``, how often the row is taken.
 
     ``plan`` and ``seed`` are those of ``mixing_plan``. The choice depends on a row's id and source alone,
     so reruns agree and rows that repeat an id in a source stand or fall together. Null ids and sources are
-    values like any other. Other columns pass through; ``mix`` is replaced if there is one.
+    values like any other. Other columns pass through; one named ``mix_col`` is replaced.
     """
     small = broadcast_if_small(plan.select(F.struct(*plan.columns).alias("_plan")))
     named = {c: F.col(f"_plan.{c}") for c in plan.columns}
     rank = _pareto_rank(F.col(id_col).cast("long"), named["part"], seed)
     sampled = (named["part"] > 0) & ((rank <= named["cut"]) | (rank == named["closing"]))
     mix = F.struct(named["source_size"], named["target"], (named["whole"] + F.when(sampled, 1).otherwise(0)).cast("int").alias("copies"))
-    return docs.join(small, F.col(source_col).eqNullSafe(named["source"]), "left").withColumn("mix", mix).drop("_plan")
+    return docs.join(small, F.col(source_col).eqNullSafe(named["source"]), "left").withColumn(mix_col, mix).drop("_plan")

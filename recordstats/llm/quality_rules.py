@@ -113,3 +113,18 @@ def learn_quality(stats: DataFrame, labels: DataFrame, id_col: str = "doc_id", l
     known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col), F.col(label_col).cast("double").alias("label"))
     teaching = stats.where(~held_out(F.col(id_col))).join(known, id_col).select("label", *names)
     return fit_rules(checkpointed(teaching), names)
+
+
+def drop_poor_texts(
+    docs: DataFrame, labels: DataFrame, least_score: float, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """The rows of ``docs`` that rules learned from ``labels`` score at least ``least_score``.
+
+    The statistics are computed twice, for the fit and for the decision, so that no text is shuffled.
+    """
+    statistics = text_statistics(F.col(text_col))
+    columns = [column.alias(name) for name, column in statistics.items()]
+    ensemble = learn_quality(docs.select(F.col(id_col), *columns), labels, id_col)
+    # behind a generator of one row each statistic is computed once, not once for each rule
+    scored = docs.select("*", F.explode(F.array(F.struct(*columns))).alias("_statistics"))
+    return scored.where(ensemble.score("_statistics.") >= least_score).drop("_statistics")

@@ -43,7 +43,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the one that stays of all texts equal to it without white space."""
-    return content_sort.equal_texts(read_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+    groups = content_sort.equal_texts(read_table(spark, folder, "documents"))
+    return groups.select(F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", "text_sha256")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,6 +40,6 @@ def numbered(docs: DataFrame) -> DataFrame:
     return docs.withColumn(ROW, F.monotonically_increasing_id())
 
 
-def only_rows(rows: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of a ``numbered`` table whose number is in ``kept``, without the number."""
-    return rows.join(kept.select(ROW), ROW, "left_semi").drop(ROW)
+def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of a ``numbered`` table whose number is not in ``dropped``, without the number."""
+    return rows.join(dropped.select(ROW), ROW, "left_anti").drop(ROW)
