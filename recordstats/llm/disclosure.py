@@ -132,7 +132,9 @@ def revealing_terms(rows: DataFrame, threshold: float = 0.9, least_contexts: int
     alone = together.where("term = ''").select("entity", F.col("both").alias("n_entity"))
     likely = checkpointed(together.where(f"term != '' and contexts >= {int(least_contexts)}").join(alone, "entity"))
     candidates = broadcast_if_small(checkpointed(likely.select("term").distinct()))
-    n_term = rows.select(_terms(F.col("text")).alias("term")).join(candidates, "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
+    # counted before the join, so that a term that occurs everywhere is joined once; a semi-join would be moved below the count
+    counted = rows.select(_terms(F.col("text")).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    n_term = counted.join(candidates, "term")
     total = F.lit(float(rows.count()))
     information = F.ln(F.col("both") * total / (F.col("n_entity") * F.greatest("n_term", "both")))
     content = F.ln(total / F.least("n_entity", total))
