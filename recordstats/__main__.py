@@ -5,13 +5,12 @@ OUTPUT [options]`` on a cluster."""
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from recordstats.plans.runs import RUNS
 from recordstats.session import build_session
 
-WITH_QUARANTINE = {"airport_traffic", "top_airports", "monthly_max_temperature"}
-
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="recordstats", description="Run one line-oriented job from files to files.")
@@ -23,13 +22,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--strict", action="store_true", help="fail on the first unreadable line, write nothing")
     parser.add_argument("--single-file", action="store_true", help="write one output file")
     args = parser.parse_args(argv)
+    given = {"quarantine_path": args.quarantine, "strict": args.strict, "single_file": args.single_file}
+    options = {name: value for name, value in given.items() if value}
+    if unknown := options.keys() - inspect.signature(RUNS[args.job]).parameters.keys():
+        parser.error(f"{args.job} has no use for {', '.join(sorted(unknown))}")
+    if args.strict and args.quarantine:
+        parser.error("a strict run sets nothing aside, so it takes no quarantine folder")
     spark = build_session()
-    kwargs = {"fmt": args.format}
-    if args.job in WITH_QUARANTINE:
-        kwargs.update(quarantine_path=args.quarantine, strict=args.strict)
-    if args.job != "top_airports":
-        kwargs["single_file"] = args.single_file
-    RUNS[args.job](spark, args.input, args.output, **kwargs)
+    RUNS[args.job](spark, args.input, args.output, fmt=args.format, **options)
     return 0
 
 

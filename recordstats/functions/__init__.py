@@ -1,22 +1 @@
 """Column expressions shared by the operators."""
-
-from recordstats.functions.fields import (
-    SIGNED_INT_PATTERN,
-    delimited_fields,
-    fixed_width_slice,
-    has_fields,
-    signed_int_value,
-    trim_trailing,
-)
-from recordstats.functions.text import is_palindrome, line_tokens
-
-__all__ = [
-    "SIGNED_INT_PATTERN",
-    "delimited_fields",
-    "fixed_width_slice",
-    "has_fields",
-    "is_palindrome",
-    "line_tokens",
-    "signed_int_value",
-    "trim_trailing",
-]

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 # A signed zero-padded integer field: one optional '+', then an optional
 # sign, then ASCII digits ('+0022', '00078', '+-012', '-9999').
-SIGNED_INT_PATTERN = "^[+]?[+-]?[0-9]+$"
+# '\z' is the very end: '$' would also match before a final line terminator.
+SIGNED_INT_PATTERN = r"^[+]?[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -1,83 +1 @@
 """DataFrame-to-DataFrame operators; each composes with ``DataFrame.transform``."""
-
-from recordstats.operators.aggregates import (
-    count_by_key,
-    max_by_key,
-    min_by_key,
-    sort_by_key,
-    sort_by_value,
-    top_k,
-    top_k_per_group,
-    value_order,
-    with_position,
-)
-from recordstats.operators.flights import (
-    FLIGHT_FIELDS,
-    FLIGHT_MIN_FIELDS,
-    airport_movements,
-    arrivals,
-    departures,
-    flight_quarantine,
-    parse_flights,
-)
-from recordstats.operators.lookups import fits_broadcast, lookup_join
-from recordstats.operators.parse import (
-    delimited_quarantine,
-    fixed_width_quarantine,
-    parse_delimited,
-    parse_fixed_width,
-)
-from recordstats.operators.sketches import approx_distinct, approx_quantiles, approx_top_items
-from recordstats.operators.text import filter_palindromes, tokenize
-from recordstats.operators.weather import (
-    GOOD_QUALITY_CODES,
-    MISSING_TEMPERATURE,
-    WEATHER_FIELDS,
-    WEATHER_MIN_LENGTH,
-    decode_signed_int,
-    drop_missing,
-    filter_quality,
-    parse_weather,
-    valid_readings,
-    weather_quarantine,
-)
-
-__all__ = [
-    "FLIGHT_FIELDS",
-    "FLIGHT_MIN_FIELDS",
-    "GOOD_QUALITY_CODES",
-    "MISSING_TEMPERATURE",
-    "WEATHER_FIELDS",
-    "WEATHER_MIN_LENGTH",
-    "airport_movements",
-    "approx_distinct",
-    "approx_quantiles",
-    "approx_top_items",
-    "arrivals",
-    "count_by_key",
-    "decode_signed_int",
-    "delimited_quarantine",
-    "departures",
-    "drop_missing",
-    "filter_palindromes",
-    "filter_quality",
-    "fits_broadcast",
-    "fixed_width_quarantine",
-    "flight_quarantine",
-    "lookup_join",
-    "max_by_key",
-    "min_by_key",
-    "parse_delimited",
-    "parse_fixed_width",
-    "parse_flights",
-    "parse_weather",
-    "sort_by_key",
-    "sort_by_value",
-    "tokenize",
-    "top_k",
-    "top_k_per_group",
-    "valid_readings",
-    "value_order",
-    "weather_quarantine",
-    "with_position",
-]

@@ -42,16 +42,6 @@ def value_order(key: str | Sequence[str], value: str) -> list[Column]:
     return [F.col(value).desc(), *[F.col(k).asc() for k in _cols(key)]]
 
 
-def sort_by_key(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Rows ascending by key."""
-    return df.orderBy(*[F.col(k).asc() for k in _cols(key)])
-
-
-def sort_by_value(df: DataFrame, key: str | Sequence[str], value: str) -> DataFrame:
-    """Rows by value descending, ties by key ascending; no row is dropped."""
-    return df.orderBy(*value_order(key, value))
-
-
 def top_k(df: DataFrame, key: str | Sequence[str], value: str, k: int = 5, position: str | None = "position") -> DataFrame:
     """The first ``k`` rows by value descending, ties by key ascending, over
     the whole input (all rows if fewer). With ``position``, adds the 1-based

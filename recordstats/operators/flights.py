@@ -49,6 +49,21 @@ def flight_quarantine(lines: DataFrame) -> DataFrame:
     return delimited_quarantine(lines, FLIGHT_MIN_FIELDS, sep=",")
 
 
+def dated_after_arrival(lines: DataFrame) -> DataFrame:
+    """Flight lines whose flight date is more than a day past their
+    ``received_at``, which no real flight can have: ``line_id, source, reason, value``."""
+    parsed = parse_flights(lines, keep=("line_id", "source", "received_at", "value"), extra_fields=DATE_FIELDS)
+    return parsed.where(is_after_arrival(flight_day(parsed))).select(
+        "line_id", "source", F.lit("date_after_arrival").alias("reason"), "value"
+    )
+
+
+def is_after_arrival(day: Column) -> Column:
+    """True if ``day`` is more than a day past ``received_at``; the day
+    between leaves room for time zones."""
+    return day > F.date_add(F.to_date("received_at"), 1)
+
+
 def departures(flights: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataFrame:
     """Origin airport of each flight whose cancelled flag is exactly '0'."""
     cols = [c for c in keep if c in flights.columns]

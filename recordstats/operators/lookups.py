@@ -25,20 +25,20 @@ def lookup_join(
     right_on: str | Sequence[str],
     columns: Sequence[str],
     how: str = "left",
-    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """``df`` with ``columns`` of the ``lookup`` row whose keys equal
     ``df``'s exactly; unmatched rows keep NULLs with ``how='left'``.
 
-    The lookup side is broadcast only after checking that it has at most
-    ``max_broadcast_rows`` rows; a larger one is joined by shuffling both
-    sides on the key. Lookup keys are expected to be unique.
+    Spark picks the join by the size of the lookup side. Where it can't know
+    that size, such as for a stored aggregate, ``max_broadcast_rows`` asks for a
+    count first and a broadcast if it holds. Lookup keys are expected to be unique.
     """
     left_keys = [left_on] if isinstance(left_on, str) else list(left_on)
     right_keys = [right_on] if isinstance(right_on, str) else list(right_on)
     renamed = [F.col(r).alias(f"_k{i}") for i, r in enumerate(right_keys)]
     side = lookup.select(*renamed, *columns)
-    if fits_broadcast(side, max_broadcast_rows):
+    if max_broadcast_rows is not None and fits_broadcast(side, max_broadcast_rows):
         side = F.broadcast(side)
     cond = [df[l] == side[f"_k{i}"] for i, l in enumerate(left_keys)]
     joined = df.join(side, cond, how)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordstats.operators.aggregates import count_by_key, max_by_key, min_by_key, top_k, value_order, with_position
-from recordstats.operators.lookups import lookup_join
+from recordstats.operators.lookups import BROADCAST_ROW_LIMIT, lookup_join
 from recordstats.operators.parse import fixed_width_problem
 from recordstats.operators.sketches import approx_quantiles
 from recordstats.session import checkpointed
@@ -138,7 +138,7 @@ def monthly_max_temperature_records(lines: DataFrame) -> DataFrame:
     """
     readings = valid_readings(lines, fields=("month", "station", "date"), keep=("line_id",))
     maxima = checkpointed(max_by_key(readings, "month", "temp", out="max_temp"))
-    joined = lookup_join(readings, maxima, ["month", "temp"], ["month", "max_temp"], ["max_temp"], how="inner")
+    joined = lookup_join(readings, maxima, ["month", "temp"], ["month", "max_temp"], ["max_temp"], "inner", BROADCAST_ROW_LIMIT)
     return joined.select("line_id", "month", "max_temp", "station", "date")
 
 

@@ -47,7 +47,7 @@ def _stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def _run_changelog(spark: SparkSession, updates: DataFrame, label: str, keys: list[str], schema: T.StructType, extra=()) -> DataFrame:
     base = new_scratch_path(spark, label)
-    queries = [jobs.start_changelog(updates, f"{base}/totals", f"{base}/checkpoint")]
+    queries = [jobs.start_changelog(updates, f"{base}/totals", f"{base}/checkpoint", keys=keys)]
     for start, lines in extra:
         queries.append(start(lines, f"{base}/quarantine", f"{base}/quarantine-checkpoint"))
     for q in queries:

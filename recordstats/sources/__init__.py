@@ -1,25 +1,2 @@
 """Readers and writers: line tables, text files, key-value text output and
 the versioned totals table."""
-
-from recordstats.sources.files import FileSystem
-from recordstats.sources.lines import (
-    LINE_SCHEMA,
-    line_stream,
-    read_line_table,
-    read_lookup,
-    scan_text,
-)
-from recordstats.sources.sinks import write_key_values, write_table
-from recordstats.sources.totals import TotalsTable
-
-__all__ = [
-    "LINE_SCHEMA",
-    "FileSystem",
-    "TotalsTable",
-    "line_stream",
-    "read_line_table",
-    "read_lookup",
-    "scan_text",
-    "write_key_values",
-    "write_table",
-]

@@ -1,4 +1,4 @@
-"""Hadoop file-system operations needed for atomic output folders."""
+"""File-system operations needed for atomic output folders."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 class FileSystem:
-    """The Hadoop file system behind a path, as the Spark session sees it.
+    """The file system behind a path, as the Spark session sees it.
 
     Output folders are committed by writing into a hidden staging folder
     next to the target and renaming it into place, so a stopped run never

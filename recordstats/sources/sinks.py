@@ -12,7 +12,7 @@ import posixpath
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordstats.sources.files import FileSystem
@@ -23,20 +23,21 @@ def _staging_path(path: str) -> str:
     return posixpath.join(parent, f".{name}.staging-{uuid.uuid4().hex}")
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", single_file: bool = False) -> str:
+def refuse_existing(spark: SparkSession, path: str) -> None:
+    """Raises ``FileExistsError`` if ``path`` exists."""
+    if FileSystem(spark, path).exists(path):
+        raise FileExistsError(f"output folder already exists: {path}")
+
+
+def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     """Write ``df`` to the new folder ``path`` in format ``fmt``.
 
-    Raises ``FileExistsError`` if ``path`` exists. With ``single_file`` the
-    result is written by one task into one part file, keeping row order.
-    Returns the committed path.
+    Raises ``FileExistsError`` if ``path`` exists. Returns the committed path.
     """
-    spark = df.sparkSession
-    fs = FileSystem(spark, path)
-    if fs.exists(path):
-        raise FileExistsError(f"output folder already exists: {path}")
+    fs = FileSystem(df.sparkSession, path)
+    refuse_existing(df.sparkSession, path)
     staging = _staging_path(path)
-    out = df.coalesce(1) if single_file else df
-    out.write.format(fmt).save(staging)
+    df.write.format(fmt).save(staging)
     if fs.exists(path) or not fs.rename(staging, path):
         raise FileExistsError(f"output folder appeared while writing: {path}")
     return path
@@ -61,8 +62,9 @@ def write_key_values(
 
     Lines are ordered by ``order_by`` (default: the key, ascending by UTF-8
     bytes). Across part files the order holds by file name, since the sort
-    range-partitions the rows; ``single_file`` writes one file only.
+    range-partitions the rows. With ``single_file`` one task sorts all rows
+    and writes one file.
     """
     ordering = list(order_by) if order_by is not None else [F.col(key).asc()]
-    lines = key_value_lines(df.orderBy(*ordering), key, value)
-    return write_table(lines, path, fmt="text", single_file=single_file)
+    ordered = df.repartition(1).sortWithinPartitions(*ordering) if single_file else df.orderBy(*ordering)
+    return write_table(key_value_lines(ordered, key, value), path, fmt="text")

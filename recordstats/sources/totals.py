@@ -2,9 +2,10 @@
 
 Each applied batch produces a complete new snapshot folder named after a
 sequence number and the batch id; it is written to a staging folder and
-renamed into place, so readers see either the old or the new totals. The
-batch ids in snapshot names record which batches are already in the totals,
-so applying a batch again (for instance after a restart) changes nothing.
+renamed into place, so readers see either the old or the new totals. Each
+snapshot lists the ids of all batches in it, so applying a batch again (for
+instance after a restart) changes nothing, and snapshots before the newest can be
+deleted at any time.
 A single writer per table is assumed.
 
 Every apply rewrites the table: the cost grows with the number of keys, not
@@ -51,14 +52,16 @@ class TotalsTable:
         return sorted(found)
 
     def applied_batches(self) -> set[str]:
-        return {batch for _, batch, _ in self._snapshots()}
+        """Ids of all batches in the totals, as the newest snapshot lists them."""
+        snaps = self._snapshots()
+        return {row.value for row in self.spark.read.text(f"{self.path}/{snaps[-1][2]}/batches").collect()} if snaps else set()
 
     def read(self) -> DataFrame | None:
         """The current totals, or None before the first batch."""
         snaps = self._snapshots()
         if not snaps:
             return None
-        return self.spark.read.parquet(f"{self.path}/{snaps[-1][2]}")
+        return self.spark.read.parquet(f"{self.path}/{snaps[-1][2]}/totals")
 
     def apply(self, batch: DataFrame, batch_id: str) -> bool:
         """Fold ``batch`` (rows of keys and value, pre-aggregated or not) into
@@ -67,7 +70,8 @@ class TotalsTable:
         if not _BATCH_ID.match(batch_id):
             raise ValueError(f"batch id may hold only letters, digits and _.=-: {batch_id!r}")
         snaps = self._snapshots()
-        if batch_id in {b for _, b, _ in snaps}:
+        applied = self.applied_batches()
+        if batch_id in applied:
             return False
         seq = snaps[-1][0] + 1 if snaps else 1
         rows = batch.select(*self.keys, self.value)
@@ -78,7 +82,9 @@ class TotalsTable:
         merged = rows.groupBy(*self.keys).agg(agg(self.value).alias(self.value))
         self._fs.mkdirs(self.path)
         staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
-        merged.write.parquet(staging)
+        merged.write.parquet(f"{staging}/totals")
+        ids = self.spark.createDataFrame([(b,) for b in sorted(applied | {batch_id})], "value string")
+        ids.coalesce(1).write.text(f"{staging}/batches")
         target = f"{self.path}/snapshot-{seq:010d}-{batch_id}"
         if not self._fs.rename(staging, target):
             raise RuntimeError(f"could not commit snapshot {target}")

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from recordstats.operators.aggregates import value_order
-from recordstats.operators.flights import DATE_FIELDS, flight_day, flight_quarantine, parse_flights
+from recordstats.operators.flights import (
+    DATE_FIELDS, airport_movements, dated_after_arrival, flight_day, flight_quarantine, is_after_arrival, parse_flights
+)
 from recordstats.operators.weather import weather_quarantine
 from recordstats.plans import flights, text, weather
 from recordstats.streaming.sinks import changelog_writer, publisher
@@ -72,18 +74,17 @@ def hourly_word_count_updates(lines: DataFrame) -> DataFrame:
 def daily_airport_traffic_updates(lines: DataFrame, lateness: str = "2 days") -> DataFrame:
     """``(flight_date, airport, n)`` per flight day, emitted once the day is
     closed: when the newest flight date seen is ``lateness`` past its end.
-    Lines for a closed day are dropped."""
-    parsed = parse_flights(lines, keep=(), extra_fields=DATE_FIELDS)
+    Lines for a closed day are dropped. A line dated after its own arrival
+    can't move the watermark: it is left out here and
+    ``start_wrong_dates_quarantine`` keeps it."""
+    parsed = parse_flights(lines, keep=("received_at",), extra_fields=DATE_FIELDS)
     # The flight day as a date, and its UTC midnight as the event time, so
     # day boundaries do not depend on the session time zone.
     day = flight_day(parsed)
-    dated = parsed.withColumn("flight_ts", F.timestamp_seconds(F.unix_date(day).cast("bigint") * 86400)).where(
-        F.col("flight_ts").isNotNull()
+    dated = parsed.where(day.isNotNull() & ~F.coalesce(is_after_arrival(day), F.lit(False))).withColumn(
+        "flight_ts", F.timestamp_seconds(F.unix_date(day).cast("bigint") * 86400)
     )
-    moves = F.array(
-        F.when(F.col("cancelled") == "0", F.col("origin")), F.when(F.col("diverted") == "0", F.col("dest"))
-    )
-    exploded = dated.select("flight_ts", F.explode(moves).alias("airport")).where(F.col("airport").isNotNull())
+    exploded = airport_movements(dated, keep=("flight_ts",), with_kind=False)
     agg = (
         exploded.withWatermark("flight_ts", lateness)
         .groupBy(F.window("flight_ts", "1 day").alias("d"), "airport")
@@ -98,14 +99,16 @@ def _trigger(writer, trigger: dict | None):
 
 
 def start_changelog(
-    updates: DataFrame, output_path: str, checkpoint_path: str, trigger: dict | None = None, name: str | None = None
+    updates: DataFrame, output_path: str, checkpoint_path: str, trigger: dict | None = None, name: str | None = None,
+    keys: Sequence[str] = (),
 ) -> StreamingQuery:
     """Runs a streaming aggregation in update mode, committing each batch's
-    changed rows under ``output_path``."""
+    changed rows under ``output_path``. With ``keys``, the log is compacted at a
+    fixed interval, so reads stay short however long the stream runs."""
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path)
     if name:
         writer = writer.queryName(name)
-    return _trigger(writer.foreachBatch(changelog_writer(output_path)), trigger).start()
+    return _trigger(writer.foreachBatch(changelog_writer(output_path, keys)), trigger).start()
 
 
 def start_published(
@@ -134,6 +137,11 @@ def start_flight_quarantine(lines: DataFrame, output_path: str, checkpoint_path:
     return start_appended(flight_quarantine(lines), output_path, checkpoint_path, trigger)
 
 
+def start_wrong_dates_quarantine(lines: DataFrame, output_path: str, checkpoint_path: str, trigger: dict | None = None) -> StreamingQuery:
+    """Sets flight lines that are dated after their own arrival aside."""
+    return start_appended(dated_after_arrival(lines), output_path, checkpoint_path, trigger)
+
+
 def start_weather_quarantine(lines: DataFrame, output_path: str, checkpoint_path: str, trigger: dict | None = None) -> StreamingQuery:
     """Sets unreadable weather lines aside without stopping the stream."""
     return start_appended(weather_quarantine(lines), output_path, checkpoint_path, trigger)

@@ -28,12 +28,15 @@ def commit_batch(batch: DataFrame, path: str, epoch_id: int) -> bool:
     return True
 
 
-def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
+def changelog_writer(path: str, keys: Sequence[str] = (), compact_every: int = 50) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that commits each micro-batch's changed
-    rows under ``path``."""
+    rows under ``path`` and, given their ``keys``, compacts the log after every
+    ``compact_every`` batches."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         commit_batch(batch, path, epoch_id)
+        if keys and (epoch_id + 1) % compact_every == 0:
+            compact_changelog(batch.sparkSession, path, keys, batch.schema)
 
     return write
 
