@@ -126,5 +126,6 @@ def drop_poor_texts(
     columns = [column.alias(name) for name, column in statistics.items()]
     ensemble = learn_quality(docs.select(F.col(id_col), *columns), labels, id_col)
     # behind a generator of one row each statistic is computed once, not once for each rule
-    scored = docs.select("*", F.explode(F.array(F.struct(*columns))).alias("_statistics"))
+    described = docs.withColumn("_statistics", F.struct(*columns))
+    scored = described.withColumn("_statistics", F.explode(F.array("_statistics")))
     return scored.where(ensemble.score("_statistics.") >= least_score).drop("_statistics")
