@@ -147,3 +147,25 @@ def flight_line_validation(lines: DataFrame) -> DataFrame:
         F.count_if(F.col("reason") == "short").alias("short"),
         F.count_if(F.col("reason").isNull()).alias("well_formed"),
     )
+
+
+def monthly_carrier_punctuality(lines: DataFrame, late_minutes: int = 15) -> DataFrame:
+    """``(year, month, carrier, flights, cancelled, diverted, arrived, on_time, mean_arr_delay)``.
+
+    Flights are readable lines whose cancelled flag is exactly '0' or '1'.
+    ``arrived`` counts those neither cancelled nor diverted that tell their
+    arrival delay; ``on_time`` those of them less than ``late_minutes`` late.
+    """
+    fields = {"year": 0, "month": 1, "carrier": 8, "arr_delay": 14}
+    flights = parse_flights(lines, keep=(), extra_fields=fields).where(F.col("cancelled").isin("0", "1"))
+    flown = F.col("cancelled") == "0"
+    readable = F.col("arr_delay").rlike(r"^-?[0-9]{1,4}\z")
+    delay = F.when(flown & (F.col("diverted") == "0") & readable, F.col("arr_delay").try_cast("int"))
+    return flights.withColumn("delay", delay).groupBy("year", "month", "carrier").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count_if(~flown).alias("cancelled"),
+        F.count_if(flown & (F.col("diverted") == "1")).alias("diverted"),
+        F.count("delay").alias("arrived"),
+        F.count_if(F.col("delay") < late_minutes).alias("on_time"),
+        F.avg("delay").alias("mean_arr_delay"),
+    )

@@ -270,3 +270,22 @@ FROM flight_lines WHERE len(string_split(rtrim(value, ','), ',')) < 24"""
 def approx_distinct_routes_per_airport(spark: SparkSession, folder: str) -> DataFrame:
     """``(airport, dests)``: estimated distinct destinations per origin."""
     return flights.approx_distinct_routes_per_airport(flight_lines(spark, folder))
+
+
+def monthly_carrier_punctuality(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly punctuality report of every carrier."""
+    return flights.monthly_carrier_punctuality(flight_lines(spark, folder))
+
+
+MONTHLY_CARRIER_PUNCTUALITY_SQL = """
+WITH parts AS (SELECT string_split(rtrim(value, ','), ',') AS f FROM flight_lines),
+flights AS (
+    SELECT f[1] AS year, f[2] AS month, f[9] AS carrier, f[22] = '1' AS cancelled, f[24] AS diverted,
+        CASE WHEN f[22] = '0' AND f[24] = '0' AND regexp_full_match(f[15], '-?[0-9]{1,4}') THEN CAST(f[15] AS INTEGER) END AS delay
+    FROM parts WHERE len(f) >= 24 AND f[22] IN ('0', '1')
+)
+SELECT year, month, carrier, count(*) AS flights, count(*) FILTER (cancelled) AS cancelled,
+    count(*) FILTER (NOT cancelled AND diverted = '1') AS diverted, count(delay) AS arrived,
+    count(*) FILTER (delay < 15) AS on_time, avg(delay) AS mean_arr_delay
+FROM flights GROUP BY year, month, carrier
+"""
