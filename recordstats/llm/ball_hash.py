@@ -96,7 +96,7 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, text_col: str = "text", shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with the first row of each group of near duplicates. ``docs`` has to be a plain scan; ids play no part."""
+    """``docs`` with the first row of each group of near duplicates. Ids play no part."""
     rows = numbered(docs)
     groups = near_duplicates(rows, ROW, text_col, shingle_words, max_bits)
     return without_rows(rows, groups.where("id != component_id").select(F.col("id").alias(ROW)))

@@ -110,6 +110,6 @@ def equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def drop_equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row of each group of equal texts, the one that ``equal_texts`` keeps. ``docs`` has to be a plain scan."""
+    """``docs`` with one row of each group of equal texts, the one that ``equal_texts`` keeps."""
     rows = numbered(docs)
     return without_rows(rows, equal_texts(rows, id_col, text_col).where("not kept"))

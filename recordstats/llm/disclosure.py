@@ -147,9 +147,9 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     Returns one row per row of ``docs``: ``id``; ``spans``, an array of (kind, start, end) by kind (email, ip, card,
     phone, term) and place; and ``text`` with the spans generalised. Terms that reveal an
     identifier are taken out wherever they occur, also where the identifier itself is absent. A null text counts as
-    empty. Repeated rows are cleaned alike. ``docs`` has to be a plain scan, because it is read more than once.
+    empty. Repeated rows are cleaned alike.
     """
-    rows = numbered(docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")))
+    rows = numbered(docs).select(ROW, F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     revealing = broadcast_if_small(checkpointed(revealing_terms(rows)))
     hits = rows.select(ROW, _terms(F.col("text")).alias("term")).join(revealing, "term", "left_semi")
     by_row = checkpointed(hits.groupBy(ROW).agg(F.collect_set("term").alias("terms")))

@@ -196,8 +196,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Returns one row per row of ``docs``: ``id``; ``spans``, the removed runs as (start, end) in UTF-8 bytes; and ``kept``, the
     bytes that remain. All occurrences go, the first one too; strings never cross texts,
-    may overlap, and are judged on the input. A null text counts as empty, and texts shorter than the window stay whole. ``docs`` has
-    to be a plain scan, because it is read more than once.
+    may overlap, and are judged on the input. A null text counts as empty, and texts shorter than the window stay whole.
 
     Equal windows share an anchor, so each anchor's surroundings can be judged apart. Where they are equal as a whole, a
     count of their hashes settles it; only at the ends of repeats, where they differ, are the bytes put in suffix order.
@@ -205,7 +204,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     if window < 2 * CORE:
         raise ValueError(f"window has to be at least {2 * CORE} bytes")
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
-    rows = numbered(docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text")))
+    rows = numbered(docs).select(ROW, F.col(id_col).cast("long").alias("id"), text.alias("text"))
     found = checkpointed(rows.select(ROW, "text").mapInArrow(_find_anchors(window), ANCHORS))
 
     key = ["core", "context"]

@@ -14,6 +14,7 @@ from recordstats.llm.components import connected_components
 from recordstats.llm.content_sort import drop_equal_texts, equal_texts
 from recordstats.llm.metric_join import near_vectors
 from recordstats.llm.repeats import remove_repeats
+from recordstats.llm.tables import numbered
 
 DOCS = "doc_id bigint, text string, id string, _row int"
 
@@ -168,3 +169,19 @@ def test_removed_bytes_match_brute_force(spark):
         assert bytes(rows[i].kept) == bytes(b for b, g in zip(d, gone[i]) if not g)
         assert sum(s.end - s.start for s in rows[i].spans) == gone[i].sum()
         assert len(rows[i].spans) == np.count_nonzero(np.diff(np.concatenate(([0], gone[i]))) == 1)
+
+
+@pytest.mark.parametrize("derived", [False, True])
+def test_rows_keep_their_numbers_when_files_are_split_anew(spark, tmp_path, derived):
+    spark.range(4000).repartition(5).write.option("parquet.block.size", 2048).parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    rows = numbered(docs.where("id >= 0") if derived else docs)
+    split, found = "spark.sql.files.maxPartitionBytes", []
+    before = spark.conf.get(split)
+    try:
+        for size in ("1g", "2k"):
+            spark.conf.set(split, size)
+            found.append({r.id: r._row for r in rows.select("*").collect()})
+    finally:
+        spark.conf.set(split, before)
+    assert found[0] == found[1] and len(set(found[0].values())) == 4000
