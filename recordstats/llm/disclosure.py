@@ -7,10 +7,10 @@ from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordstats.llm.ball_hash import simhash
 from recordstats.llm.tables import ROW, broadcast_if_small, numbered
 from recordstats.session import checkpointed
 
@@ -36,8 +36,10 @@ KINDS = ("email", "ip", "card", "phone", "term")
 
 #: Terms up to this many places from an identifier are held to occur with it.
 REACH = 10
-#: Places on each side that tell one context from another.
-CONTEXT = 3
+#: Texts whose fingerprints differ in at most so many of 64 bits are near copies; they share about five in six shingles.
+NEAR_BITS = 12
+#: The fingerprints of one pair are compared in this many parts first, so that no task holds those of a very common pair.
+PARTS = 1024
 
 
 def _digits(text: str) -> str:
@@ -65,13 +67,12 @@ def identifiers(text: str) -> list[Span]:
     return found
 
 
-def terms_around(text: str, span: Span) -> tuple[set[str], int]:
-    """The terms near an identifier, and a number for the words right beside it."""
+def terms_around(text: str, span: Span) -> set[str]:
+    """The terms near an identifier."""
     wide = 40 * REACH
     before = [t.lower() for t in TERM.findall(text[max(0, span.start - wide) : span.start])][-REACH:]
     after = [t.lower() for t in TERM.findall(text[span.end : span.end + wide])][:REACH]
-    beside = "\0".join((*before[-CONTEXT:], "", *after[:CONTEXT]))
-    return {t for t in (*before, *after) if not t.isdigit()}, xxhash.xxh64_intdigest(beside.encode("utf-8", "surrogatepass")) >> 1
+    return {t for t in (*before, *after) if not t.isdigit()}
 
 
 def _name(text: str, span: Span) -> str:
@@ -104,33 +105,49 @@ def _terms(text: Column) -> Column:
     return F.explode(F.array_distinct(F.split(F.lower(text), BETWEEN_TERMS)))
 
 
-def revealing_terms(rows: DataFrame, threshold: float = 0.9, least_contexts: int = 3) -> DataFrame:
+def _different(prints: Column, most: int) -> Column:
+    """Up to ``most`` of the fingerprints, none a near copy of another."""
+
+    def add(kept: Column, one: Column) -> Column:
+        known = F.exists(kept, lambda other: F.bit_count(other.bitwiseXOR(one)) <= NEAR_BITS)
+        return F.when((F.size(kept) >= most) | known, kept).otherwise(F.concat(kept, F.array(one)))
+
+    return F.aggregate(prints, F.array().cast("array<bigint>"), add)
+
+
+def revealing_terms(rows: DataFrame, threshold: float = 0.9, least_texts: int = 3) -> DataFrame:
     """(term): the terms that give an identifier away, by counts over all texts.
 
     ``rows`` has ``_row`` and ``text``. A term reveals an identifier if their pointwise mutual
     information is at least ``threshold`` of the identifier's information content, which
-    knowing the identifier itself would give. They have to occur together in ``least_contexts`` contexts with different
-    neighbouring words: copies and near copies of one text are no evidence.
+    knowing the identifier itself would give. They have to occur together in ``least_texts`` different texts, be it in the
+    same words each time, as in a signature; copies and near copies of one text are no evidence.
     """
 
     def near(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = set()
-            for row, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            found = []
+            for text in batch.column(0):
                 text = text.as_py() or ""
-                for span in identifiers(text):
-                    terms, context = terms_around(text, span)
-                    found.update((row, _name(text, span), term, context) for term in (*terms, ""))
-            columns = zip(*found) if found else [[]] * 4
-            kinds = (pa.int64(), pa.string(), pa.string(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["row", "entity", "term", "context"])
+                if spans := identifiers(text):
+                    mark = simhash(text)
+                    mark -= (mark >> 63) << 64
+                    pairs = {(_name(text, span), term) for span in spans for term in (*terms_around(text, span), "")}
+                    found += ((*pair, mark) for pair in pairs)
+            columns = zip(*found) if found else [[]] * 3
+            kinds = (pa.string(), pa.string(), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["entity", "term", "print"])
 
     # the empty term stands for the identifier alone
-    pairs = rows.select(ROW, "text").mapInArrow(near, "row bigint, entity string, term string, context bigint")
-    in_context = pairs.groupBy("entity", "term", "context").agg(F.count("*").alias("n"))
-    together = checkpointed(in_context.groupBy("entity", "term").agg(F.sum("n").alias("both"), F.count("*").alias("contexts")))
+    pairs = rows.select("text").mapInArrow(near, "entity string, term string, print bigint")
+    by_print = pairs.groupBy("entity", "term", "print").agg(F.count("*").alias("n"))
+    in_parts = by_print.groupBy("entity", "term", F.pmod("print", F.lit(PARTS)).alias("part")).agg(
+        F.sum("n").alias("n"), _different(F.collect_list("print"), least_texts).alias("prints")
+    )
+    texts = F.size(_different(F.flatten(F.collect_list("prints")), least_texts))
+    together = checkpointed(in_parts.groupBy("entity", "term").agg(F.sum("n").alias("both"), texts.alias("texts")))
     alone = together.where("term = ''").select("entity", F.col("both").alias("n_entity"))
-    likely = checkpointed(together.where(f"term != '' and contexts >= {int(least_contexts)}").join(alone, "entity"))
+    likely = checkpointed(together.where(f"term != '' and texts >= {int(least_texts)}").join(alone, "entity"))
     candidates = broadcast_if_small(checkpointed(likely.select("term").distinct()))
     # counted before the join, so that a term that occurs everywhere is joined once; a semi-join would be moved below the count
     counted = rows.select(_terms(F.col("text")).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))

@@ -61,6 +61,19 @@ def test_terms_that_give_an_identifier_away_are_removed(spark):
     assert found[901].text == found[902].text == "" and found[100].spans == []
 
 
+def test_a_name_in_a_fixed_signature_is_removed_but_not_the_words_of_one_copied_text(spark):
+    # Made up: one signature under different messages, and one notice that is copied with a word changed.
+    draw = random.Random(3)
+    some = lambda n: " ".join("w" + str(draw.randrange(500)) for _ in range(n))
+    notice = some(80) + " quembly m@example.net " + some(80)
+    rows = [(i, f"{some(20)} Regards Mirka Zorblax z@example.org Acme Ltd Berlin") for i in range(8)]
+    rows += [(100 + i, f"{notice} v{i}") for i in range(8)] + [(200 + i, some(30)) for i in range(200)]
+    rows += [(900, "seen: Zorblax"), (901, "seen: quembly")]
+    found = {r.id: r.text for r in sanitise(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert found[900] == "seen: <term>" and "Zorblax" not in found[0]
+    assert found[901] == "seen: quembly"
+
+
 def test_overlapping_spans_are_replaced_once():
     text = "call +49 30 1234567 or 10.0.0.1"
     assert generalised(text, identifiers(text)) == "call <phone> or <ip>"
