@@ -28,13 +28,18 @@ TEXT = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre table thead tbody tfoot tr
 #: Elements that never belong to an article.
 FURNITURE = frozenset("nav footer aside form button select option dialog menu svg canvas object audio video head".split())
 ARTICLE = frozenset(("article", "main"))
+_NAMED = r"""(?:^|\s)(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])"""
 #: Words in class, id or role that mark furniture.
 MARKED = re.compile(
-    r"""(?:^|\s)(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|alert"""
-    r"""|nav\w*|menu\w*|breadcrumbs?|pagination|header|masthead|footer|sidebar|complementary|contentinfo|search|comments?|replies|respond"""
+    _NAMED + r"""(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|alert"""
+    r"""|nav\w*|menu\w*|breadcrumbs?|pagination|footer|sidebar|complementary|contentinfo|search|comments?|replies|respond"""
     r"""|related|recommended|share|sharing|social|newsletter|subscribe|signup|login|popup|modal|overlay|widgets?)(?![a-z])""",
     re.I,
 )
+#: Words that mark a header, which is furniture outside of articles only.
+HEADER = re.compile(_NAMED + r"(?:header|masthead)(?![a-z])", re.I)
+#: A class, id or role that as a whole says that readers wrote the text.
+READERS = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*["']?(?:[^"'>]*\s)?(?:comments?|replies|respond)(?=["'\s>]|$)""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?=\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 #: Innermost elements that a start tag ends; every one ends a paragraph.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -43,28 +48,36 @@ TEMPLATE_SHARE, TEMPLATE_PAGES = 0.3, 4
 
 
 class _Element:
-    __slots__ = ("name", "dropped", "in_article", "first_block", "parts")
+    __slots__ = ("name", "dropped", "in_article", "first_block", "parts", "counted", "chars", "article_chars", "doubt")
 
-    def __init__(self, name: str, dropped: bool, in_article: bool, first_block: int):
+    def __init__(self, name: str, dropped: bool, in_article: bool, first_block: int, counted: bool = True, doubt: tuple[int, bool] | None = None):
         self.name, self.dropped, self.in_article, self.first_block, self.parts = name, dropped, in_article, first_block, []
+        #: Whether its text counts as text of the page; how much it has, and how much of that in articles.
+        self.counted, self.chars, self.article_chars = counted, 0, 0
+        #: For an element left out by its attributes alone: where it starts, and whether readers wrote it.
+        self.doubt = doubt
 
 
-def page_blocks(page: str, templates: frozenset[int] = frozenset()) -> tuple[list[tuple[str, bool]], set[int]]:
+def page_blocks(page: str, templates: frozenset[int] = frozenset(), spared: frozenset[int] | None = None) -> tuple[list[tuple[str, bool]], set[int]]:
     """The text blocks of a page, each with whether it lies in an article, and the hashes of its element subtrees.
 
     Furniture is left out, and so are subtrees whose hash is in ``templates``.
     A subtree's hash covers its name, its texts and the hashes of its children, as if nothing had been left out
-    for being a template. Unclosed, misplaced and repeated tags are read as a browser would, roughly.
+    for being a template. An element that only its attributes mark as furniture stays if it holds most of the page's text, because
+    it is a wrapper then; the page is read again with the places of these elements in ``spared``. Unclosed, misplaced and repeated tags are read as a browser would, roughly.
     """
     blocks: list[tuple[str, bool]] = []
     seen: set[int] = set()
     root = _Element("", False, False, 0)
-    stack, text = [root], []
+    stack, text, doubts = [root], [], []
 
     def end_block() -> None:
         if text:
             block = " ".join(unescape("".join(text)).split())
             text.clear()
+            if stack[-1].counted:
+                stack[-1].chars += len(block)
+                stack[-1].article_chars += len(block) * stack[-1].in_article
             if block and not stack[-1].dropped:
                 blocks.append((block, stack[-1].in_article))
                 stack[-1].parts.append(block.encode("utf-8", "surrogatepass"))
@@ -74,6 +87,10 @@ def page_blocks(page: str, templates: frozenset[int] = frozenset()) -> tuple[lis
         end_block()
         while len(stack) > depth:
             element = stack.pop()
+            stack[-1].chars += element.chars
+            stack[-1].article_chars += element.article_chars
+            if element.doubt:
+                doubts.append((*element.doubt, element.chars, element.article_chars))
             if not element.parts or element.dropped:
                 continue
             mark = xxhash.xxh64_intdigest(element.name.encode("utf-8", "replace") + b"\0" + b"\0".join(element.parts)) >> 1
@@ -109,14 +126,27 @@ def page_blocks(page: str, templates: frozenset[int] = frozenset()) -> tuple[lis
                 end_block()
             continue
         close(len(stack) - (stack[-1].name in ENDS.get(name, ()) or stack[-1].name == "p"))
-        above, marked = stack[-1], bool(tag[3]) and name not in ("html", "body") and bool(MARKED.search(tag[3]) or HIDDEN.search(tag[3]))
-        if name in ARTICLE and not marked:
-            stack.append(_Element(name, False, True, len(blocks)))
-        else:
-            dropped = above.dropped or marked or name in FURNITURE or name == "header" and not above.in_article
-            stack.append(_Element(name, dropped, above.in_article, len(blocks)))
+        above, words, doubt = stack[-1], tag[3] if name not in ("html", "body") else "", None
+        marked = name == "form" or bool(words) and bool(HIDDEN.search(words))
+        if words and not marked and (name not in ARTICLE or any(e.name == "article" for e in stack)):  # an article in another is a comment
+            marked = bool(MARKED.search(words)) or not above.in_article and bool(HEADER.search(words))
+        if marked and tag.start() in (spared or ()):
+            marked = False
+        elif marked:
+            doubt = tag.start(), bool(READERS.search(words))
+        furniture = name in FURNITURE and name != "form" or name == "header" and not above.in_article
+        dropped = marked or furniture or above.dropped and name not in ARTICLE
+        counted = above.counted and not furniture
+        stack.append(_Element(name, dropped, above.in_article or name in ARTICLE, len(blocks), counted, doubt))
     text.append(page[at:])
     close(1)
+    if spared is None:
+        wrappers = frozenset(
+            start for start, readers, chars, article_chars in doubts
+            if 2 * chars > root.chars and not (readers and root.article_chars > article_chars)
+        )
+        if wrappers:
+            return page_blocks(page, templates, wrappers)
     return blocks, seen
 
 

@@ -88,6 +88,16 @@ def test_page_text_leaves_furniture_out():
     assert main_text(None) == main_text("") == main_text("<p") == ""
 
 
+def test_a_class_word_does_not_remove_the_article_or_its_heading():
+    story = "<p>" + "story " * 20 + "</p>"
+    told = " ".join(["story"] * 20)
+    assert main_text(f'<div class="content has-sidebar">{story}</div><div class="sidebar">Links</div>') == told
+    assert main_text(f'<article class="post comments-open">{story}</article><p>Other</p>') == told
+    assert main_text(f'<form id="page"><div class="with-menu">{story}<div class="menu">Menu</div></div></form>') == told
+    assert main_text(f'<article><div class="entry-header"><h1>Title</h1></div>{story}</article>') == f"Title {told}"
+    assert main_text(f'<article><p>Short</p><div class="comments">{story}</div></article>') == "Short"
+
+
 def test_text_that_recurs_on_a_host_is_a_template(spark):
     pages = [(i, f"http://a.example/{i}", f"<body><div>Read our <i>terms</i></div><div><p>Story {i}</p></div></body>") for i in range(12)]
     pages += [(20, None, "<p>No host</p>"), (21, "http://b.example/", None)]
