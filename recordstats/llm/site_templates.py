@@ -135,7 +135,7 @@ def page_blocks(page: str, templates: frozenset[int] = frozenset(), spared: froz
         elif marked:
             doubt = tag.start(), bool(READERS.search(words))
         furniture = name in FURNITURE and name != "form" or name == "header" and not above.in_article
-        dropped = marked or furniture or above.dropped and name not in ARTICLE
+        dropped = marked or furniture or above.dropped
         counted = above.counted and not furniture
         stack.append(_Element(name, dropped, above.in_article or name in ARTICLE, len(blocks), counted, doubt))
     text.append(page[at:])

@@ -98,6 +98,12 @@ def test_a_class_word_does_not_remove_the_article_or_its_heading():
     assert main_text(f'<article><p>Short</p><div class="comments">{story}</div></article>') == "Short"
 
 
+def test_articles_inside_furniture_are_no_main_text():
+    teasers = '<section class="comments"><article>Reader</article></section><aside><article>Teaser</article></aside>'
+    assert main_text(f"<article><p>A long enough story</p></article>{teasers}") == "A long enough story"
+    assert main_text(f"<div><p>A long enough story</p></div>{teasers}") == "A long enough story"
+
+
 def test_text_that_recurs_on_a_host_is_a_template(spark):
     pages = [(i, f"http://a.example/{i}", f"<body><div>Read our <i>terms</i></div><div><p>Story {i}</p></div></body>") for i in range(12)]
     pages += [(20, None, "<p>No host</p>"), (21, "http://b.example/", None)]
