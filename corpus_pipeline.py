@@ -23,8 +23,8 @@ from recordstats.session import checkpointed, new_scratch_path
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose quality the rules learned from the labels find good."""
-    return drop_poor_texts(docs, read_table(spark, folder, "labels"), GOOD)
+    """Documents whose quality the rules learned from the labels find good; all of them if the labels teach nothing."""
+    return drop_poor_texts(docs, read_table(spark, folder, "labels"), GOOD, keep_unjudged=True)
 
 
 def keep_one_of_equals(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import warnings
 from dataclasses import dataclass
 from functools import reduce
 
@@ -65,6 +66,11 @@ class RuleEnsemble:
     base: float
     rules: tuple[tuple[frozenset[Condition], float], ...]
 
+    @property
+    def learned(self) -> bool:
+        """False if the score is one half for every text, as it is without labelled rows."""
+        return bool(self.rules) or self.base != 0
+
     def score(self, within: str = "") -> Column:
         """The probability of good quality, over the columns of ``text_statistics`` (``within`` a struct: its name and a dot)."""
         odds = reduce(lambda a, r: a + F.when(_holds(r[0], within), r[1]).otherwise(0.0), self.rules, F.lit(self.base))
@@ -116,15 +122,19 @@ def learn_quality(stats: DataFrame, labels: DataFrame, id_col: str = "doc_id", l
 
 
 def drop_poor_texts(
-    docs: DataFrame, labels: DataFrame, least_score: float, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, labels: DataFrame, least_score: float, id_col: str = "doc_id", text_col: str = "text", keep_unjudged: bool = False
 ) -> DataFrame:
     """The rows of ``docs`` that rules learned from ``labels`` score at least ``least_score``.
 
+    With ``keep_unjudged`` all rows stay, with a warning, if no label matches a document that may teach.
     The statistics are computed twice, for the fit and for the decision, so that no text is shuffled.
     """
     statistics = text_statistics(F.col(text_col))
     columns = [column.alias(name) for name, column in statistics.items()]
     ensemble = learn_quality(docs.select(F.col(id_col), *columns), labels, id_col)
+    if keep_unjudged and not ensemble.learned:
+        warnings.warn("no label matches a document that may teach: all documents are kept", stacklevel=2)
+        return docs
     # behind a generator of one row each statistic is computed once, not once for each rule
     described = docs.withColumn("_statistics", F.struct(*columns))
     scored = described.withColumn("_statistics", F.explode(F.array("_statistics")))

@@ -97,6 +97,12 @@ def test_examples_keep_all_three_limits(spark):
     assert whole == {i: ids for i, ids, _ in rows if ids}
 
 
+def test_labels_that_match_no_document_drop_none(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "a"), (2, None)], "doc_id bigint, text string")
+    spark.createDataFrame([(77, 1)], "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.keep_good_texts(spark, docs, str(tmp_path)).count() == 2
+
+
 def test_pipeline_stages_hand_on_whole_documents(spark, tmp_path):
     good = "the quick brown fox jumps over it and then some more words follow here, as prose does. "
     rows = [(i, f"{good * 3} number{i} {'word' * (i % 5)}", "en", "ab"[i % 2], 0, "extra") for i in range(60)]
