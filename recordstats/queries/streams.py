@@ -171,9 +171,14 @@ FROM tokens GROUP BY 1, 2"""
 
 def daily_airport_traffic_watermarked(spark: SparkSession, folder: str) -> DataFrame:
     """Per flight day and airport, movements of the days closed by the
-    watermark (two days of lateness allowed)."""
+    watermark (two days of lateness allowed). Lines dated after their arrival
+    are set aside."""
     lines = _stream(spark, folder, "flight_lines")
     base = new_scratch_path(spark, "daily-traffic")
-    q = jobs.start_appended(jobs.daily_airport_traffic_updates(lines), f"{base}/days", f"{base}/checkpoint")
-    q.awaitTermination()
+    queries = [
+        jobs.start_appended(jobs.daily_airport_traffic_updates(lines), f"{base}/days", f"{base}/checkpoint"),
+        jobs.start_wrong_dates_quarantine(lines, f"{base}/quarantine", f"{base}/quarantine-checkpoint"),
+    ]
+    for q in queries:
+        q.awaitTermination()
     return spark.read.schema(DAILY).parquet(f"{base}/days")

@@ -111,6 +111,18 @@ def test_watermarked_days_never_exceed_batch_days(spark, data_root):
         assert r.n <= full[(r.flight_date, r.airport)]
 
 
+def test_daily_stream_sets_wrong_dates_aside(spark, tmp_path, monkeypatch):
+    from recordstats.queries import streams
+
+    days = [FLIGHT.format(y=y, m=1, d=1, o="AAA", t="BBB", c=0, v=0) for y in (2019, 2099)]
+    lines = lines_df(spark, days)
+    monkeypatch.setattr(streams, "_stream", lambda spark, folder, table: line_stream(spark, f"{folder}/*"))
+    monkeypatch.setattr(streams, "new_scratch_path", lambda spark, label: f"{tmp_path}/scratch")
+    lines.coalesce(1).write.parquet(f"{tmp_path}/src/part-batch-000")
+    streams.daily_airport_traffic_watermarked(spark, f"{tmp_path}/src")
+    assert [r.value for r in spark.read.parquet(f"{tmp_path}/scratch/quarantine").collect()] == days[1:]
+
+
 def test_replayed_batch_is_not_committed_twice(spark, tmp_path):
     from recordstats.streaming.sinks import changelog_writer, commit_batch
 
