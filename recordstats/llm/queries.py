@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordstats.llm import (
-    ball_hash, content_sort, disclosure, metric_join, mixing, packing, quality_rules, repeats, site_templates
+    ball_hash, content_sort, disclosure, licenses, manifest, metric_join, mixing, packing, phrases, quality_rules, repeats,
+    site_templates,
 )
 from recordstats.llm.tables import read_table
 from recordstats.session import checkpointed
@@ -98,3 +100,46 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").alias("doc_id"), (F.length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+#: One row in so many is tampered with to test the manifest.
+TAMPERED = 5
+
+
+def verified_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, its leaf in the hash tree of the whole table and whether it can still be verified after some texts were lower-cased."""
+    docs = read_table(spark, folder, "documents")
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    chosen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % TAMPERED == 0
+    leaf = manifest.row_digest(*fields, F.col("text"))
+    found = F.when(chosen, manifest.row_digest(*fields, lowered))
+    leaves = docs.select("doc_id", "source", leaf.alias("leaf"), found.alias("found"))
+    siblings = F.transform("witness", lambda side: F.concat(side["before"], side["after"]))
+    known = manifest.dataset_manifest(leaves)
+    led_to = manifest.folded(F.coalesce("found", "leaf"), F.col("witness"))
+    checked = known.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"), led_to.alias("folded_root")
+    )
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the licenses it states and how plainly it does so."""
+    found = licenses.license_statements(read_table(spark, folder, "documents"))
+    phrases_found = F.filter("found", lambda hit: hit["always"])
+    starts = F.transform(phrases_found, lambda hit: hit["start"].cast("long"))
+
+    def labels(hits: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(hits, lambda hit: hit["label"]))), ",")
+
+    plainness = F.coalesce(F.array_max(F.transform("found", lambda hit: hit["priority"])), F.lit(0)) / F.lit(licenses.PLAINEST)
+    return found.select(
+        F.col("id").alias("doc_id"), "n_words", F.size(phrases_found).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels(phrases_found).alias("base_labels"), labels(F.col("found")).alias("labels"), plainness.alias("score"),
+    )
+
+
+def fixed_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """For every language, the 2000 phrases of two or three words that hold together best."""
+    return phrases.collocations(read_table(spark, folder, "documents"))
