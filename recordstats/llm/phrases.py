@@ -23,7 +23,9 @@ BITMAP_PLACES = 1 << 27
 #: Bits by which a hash is turned for each further word, so that the order of the words counts.
 TURN = 7
 #: Bytes of text or groups that a task joins at a time.
-BLOCK = 16 << 20
+BLOCK = 4 << 20
+#: Bytes that a task gathers before it writes them to a stored relation.
+ROW_GROUP = 16 << 20
 #: Candidates that share a word are looked up in this many parts.
 PARTS = 8
 
@@ -163,7 +165,7 @@ def _counted(relation: DataFrame) -> DataFrame:
 
 def _stored(relation: DataFrame) -> DataFrame:
     path = new_scratch_path(relation.sparkSession, "occurrences")
-    relation.write.parquet(path)
+    relation.write.option("parquet.block.size", ROW_GROUP).parquet(path)
     return relation.sparkSession.read.schema(RELATION).parquet(path)
 
 
