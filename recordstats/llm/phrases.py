@@ -26,7 +26,9 @@ TURN = 7
 BLOCK = 4 << 20
 #: Bytes that a task gathers before it writes them to a stored relation.
 ROW_GROUP = 16 << 20
-#: Candidates that share a word are looked up in this many parts.
+#: Bits of a hash that counts are kept by; fewer take less room in a shuffle.
+MARK_BITS = 40
+#: Phrases that share a word are looked up in this many parts.
 PARTS = 8
 
 #: The score of a cut, in millionths; the product of two counts passes 64 bits.
@@ -189,7 +191,8 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10, text_co
             for lang, groups in _blocks(batches):
                 pairs = Joined(groups, length, lang, frequent)
                 found, times = np.unique(pairs.codes[pairs.codes >= 0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs.marks_at(found).view(np.int64)), pa.array(times)], ["mark", "n"])
+                marks = pairs.marks_at(found) & np.uint64((1 << MARK_BITS) - 1)
+                yield pa.RecordBatch.from_arrays([pa.array(marks.view(np.int64)), pa.array(times)], ["mark", "n"])
 
         marks = relation.mapInArrow(mark, "mark bigint, n bigint").groupBy("mark").agg(F.sum("n").alias("n"))
         longer = Frequent(marks.where(F.col("n") >= least))
@@ -204,11 +207,12 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10, text_co
     return counts
 
 
-def _looked_up(phrases: DataFrame, counts: DataFrame, part: Column, out: str) -> DataFrame:
-    """``phrases`` with the count of ``part`` in ``out``. A word that very many phrases share is spread over ``PARTS``."""
-    spread = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))
+def _looked_up(phrases: DataFrame, counts: DataFrame, part: Column, words: int, out: str) -> DataFrame:
+    """``phrases`` with the count of ``part`` in ``out``. A single word that very many phrases share is spread over ``PARTS``."""
+    parts = PARTS if words == 1 else 1
+    spread = F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
     known = counts.select("lang", F.col("phrase").alias("_part"), F.col("n").alias(out), spread.alias("_spread"))
-    keyed = phrases.withColumns({"_part": part, "_spread": F.pmod(F.hash("phrase"), F.lit(PARTS))})
+    keyed = phrases.withColumns({"_part": part, "_spread": F.pmod(F.hash("phrase"), F.lit(parts))})
     return keyed.join(known, ["lang", "_part", "_spread"]).drop("_part", "_spread")
 
 
@@ -232,16 +236,16 @@ def collocations(
     found = None
     for length in range(2, longest + 1):
         phrases = counts[length - 1].withColumnRenamed("n", "a")
-        for cut in range(1, length):
-            phrases = _looked_up(phrases, counts[cut - 1], F.substring_index("phrase", " ", cut), f"l{cut}")
-            phrases = _looked_up(phrases, counts[length - cut - 1], F.substring_index("phrase", " ", cut - length), f"r{cut}")
-        cuts = [F.struct(F.expr(SCORE.format(k)).alias("score"), F.lit(k).alias("k"), F.col(f"l{k}").alias("l"), F.col(f"r{k}").alias("r")) for k in range(1, length)]
-        phrases = phrases.select("lang", "phrase", "a", F.array_min(F.array(*cuts)).alias("cut"))
         for longer in range(length + 1, longest + 1):
             inner = F.array(*(_words("phrase", at, length) for at in range(longer - length + 1)))
             around = counts[longer - 1].select("lang", F.explode(inner).alias("phrase"), "n").groupBy("lang", "phrase").agg(F.max("n").alias("around"))
             covered = F.coalesce(F.col("around") * 100 >= F.col("a") * cover_percent, F.lit(False))
             phrases = phrases.join(around, ["lang", "phrase"], "left").where(~covered).drop("around")
+        for cut in range(1, length):
+            phrases = _looked_up(phrases, counts[cut - 1], F.substring_index("phrase", " ", cut), cut, f"l{cut}")
+            phrases = _looked_up(phrases, counts[length - cut - 1], F.substring_index("phrase", " ", cut - length), length - cut, f"r{cut}")
+        cuts = [F.struct(F.expr(SCORE.format(k)).alias("score"), F.lit(k).alias("k"), F.col(f"l{k}").alias("l"), F.col(f"r{k}").alias("r")) for k in range(1, length)]
+        phrases = phrases.select("lang", "phrase", "a", F.array_min(F.array(*cuts)).alias("cut"))
         found = phrases if found is None else found.unionByName(phrases)
     best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
     ranked = found.withColumn("rank", F.row_number().over(best))
