@@ -61,3 +61,22 @@ def signed_int_value(raw: Column | str) -> Column:
     raw = _col(raw)
     unsigned = F.when(raw.startswith("+"), raw.substr(F.lit(2), F.length(raw))).otherwise(raw)
     return unsigned.try_cast("int")
+
+
+def whole_number(raw: Column | str, digits: int, signed: bool = False) -> Column:
+    """Value of a field of one to ``digits`` ASCII digits, after a '-' if ``signed``; NULL for any other field."""
+    raw = _col(raw)
+    return F.when(raw.rlike(rf"^{'-?' if signed else ''}[0-9]{{1,{digits}}}\z"), raw.try_cast("int"))
+
+
+def calendar_day(year: Column | str, month: Column | str, day: Column | str) -> Column:
+    """The date of three fields of ASCII digits, leading zeros allowed; NULL unless it is a real one from 1900 on."""
+    parts = [F.when(_col(part).rlike(r"^[0-9]+\z"), _col(part).try_cast("int")) for part in (year, month, day)]
+    real = parts[0].between(1900, 9999)
+    return F.when(real, F.try_to_date(F.concat(parts[0], F.lit("-"), parts[1], F.lit("-"), parts[2]), "yyyy-M-d"))
+
+
+def clock_minutes(raw: Column | str) -> Column:
+    """Minutes since midnight of an hhmm field without leading zeros; 2400 is the end of the day. NULL for any other field."""
+    clock = whole_number(raw, 4)
+    return F.when((clock <= 2400) & (clock % 100 < 60), F.floor(clock / 100) * 60 + clock % 100)

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordstats.functions.fields import calendar_day, clock_minutes, whole_number
 from recordstats.operators.parse import delimited_quarantine, parse_delimited
 
 # 0-based positions of the fields the traffic jobs read in a comma-separated
@@ -21,6 +22,7 @@ from recordstats.operators.parse import delimited_quarantine, parse_delimited
 FLIGHT_FIELDS = {"origin": 16, "dest": 17, "cancelled": 21, "diverted": 23}
 FLIGHT_MIN_FIELDS = 24
 YEAR_FIELD = 0
+DAY_MINUTES = 24 * 60
 DATE_FIELDS = {"year": 0, "month": 1, "day": 2}
 
 
@@ -44,6 +46,39 @@ def parse_flights(
     return parse_delimited(lines, fields, sep=",", min_fields=FLIGHT_MIN_FIELDS, keep=keep, strict=strict)
 
 
+def distinct_flights(flights: DataFrame) -> DataFrame:
+    """One row for each group of rows with equal ``digest`` and fields, with the smallest ``line_id``.
+
+    Lines are told apart by a digest of their text, so that the raw lines are not shuffled.
+    """
+    return flights.groupBy([c for c in flights.columns if c != "line_id"]).agg(F.min("line_id").alias("line_id")).drop("digest")
+
+
+TIMETABLE_FIELDS = {
+    **DATE_FIELDS, "departs": 5, "arrives": 7, "carrier": 8, "tail_num": 10, "arr_delay": 14, "dep_delay": 15,
+}
+
+
+def flown_timetable(lines: DataFrame) -> DataFrame:
+    """Flights that were neither cancelled nor diverted and tell all their times, repeated lines once.
+
+    ``line_id, flight_date, carrier, tail_num, origin, dest``; ``departs`` and ``arrives``, the scheduled times in minutes since
+    1970 on local clocks; and ``dep_delay`` and ``arr_delay`` in minutes. An arrival clock earlier than the
+    departure clock means the next day.
+    """
+    digested = lines.select("line_id", "value", F.sha2("value", 256).alias("digest"))
+    parsed = parse_flights(digested, keep=("line_id", "digest"), extra_fields=TIMETABLE_FIELDS).where("cancelled = '0' and diverted = '0'")
+    day = calendar_day("year", "month", "day")
+    timed = parsed.select(
+        "line_id", "digest", day.alias("flight_date"), "carrier", "tail_num", "origin", "dest",
+        clock_minutes("departs").alias("departs"), clock_minutes("arrives").alias("arrives"),
+        whole_number("dep_delay", 4, signed=True).alias("dep_delay"), whole_number("arr_delay", 4, signed=True).alias("arr_delay"),
+    ).dropna(subset=["flight_date", "departs", "arrives", "dep_delay", "arr_delay"])
+    midnight = F.unix_date("flight_date").cast("bigint") * DAY_MINUTES
+    next_day = F.when(F.col("arrives") < F.col("departs"), DAY_MINUTES).otherwise(0)
+    return distinct_flights(timed.withColumns({"departs": midnight + F.col("departs"), "arrives": midnight + F.col("arrives") + next_day}))
+
+
 def flight_quarantine(lines: DataFrame) -> DataFrame:
     """Flight lines too short to read: ``line_id, source, reason, value``."""
     return delimited_quarantine(lines, FLIGHT_MIN_FIELDS, sep=",")

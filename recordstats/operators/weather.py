@@ -22,6 +22,7 @@ WEATHER_FIELDS = {
     "date": (15, 23),
     "year": (15, 19),
     "month": (19, 21),
+    "time": (23, 27),
     "temp_raw": (87, 92),
     "quality": (92, 93),
 }

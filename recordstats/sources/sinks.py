@@ -29,15 +29,16 @@ def refuse_existing(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"output folder already exists: {path}")
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
-    """Write ``df`` to the new folder ``path`` in format ``fmt``.
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` to the new folder ``path`` in format ``fmt``, with a subfolder
+    for each value of the ``partition_by`` columns.
 
     Raises ``FileExistsError`` if ``path`` exists. Returns the committed path.
     """
     fs = FileSystem(df.sparkSession, path)
     refuse_existing(df.sparkSession, path)
     staging = _staging_path(path)
-    df.write.format(fmt).save(staging)
+    df.write.format(fmt).partitionBy(*partition_by).save(staging)
     if fs.exists(path) or not fs.rename(staging, path):
         raise FileExistsError(f"output folder appeared while writing: {path}")
     return path
