@@ -12,7 +12,8 @@ from recordstats.queries.flights import AIRPORT_TRAFFIC_SQL, TOP_AIRPORTS_SQL
 from recordstats.queries.text import PALINDROME_COUNT_SQL, TOKENS_CTE, WORD_COUNT_SQL
 from recordstats.queries.weather import MONTHLY_MAX_TEMPERATURE_SQL
 from recordstats.session import new_scratch_path
-from recordstats.sources.lines import line_stream
+from recordstats.sources.files import FileSystem
+from recordstats.sources.lines import line_stream, table_path
 from recordstats.streaming import jobs
 from recordstats.streaming.sinks import read_latest, read_published
 
@@ -42,6 +43,10 @@ DAILY = T.StructType(
 
 
 def _stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The rows of a line table as a stream, be it a folder of part files or a single file."""
+    path = table_path(folder, table)
+    if FileSystem(spark, path).is_folder(path):
+        return line_stream(spark, path)
     return line_stream(spark, folder, name_glob=f"{table}.parquet")
 
 

@@ -25,6 +25,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._p(path)))
 
+    def is_folder(self, path: str) -> bool:
+        return self.exists(path) and bool(self._fs.getFileStatus(self._p(path)).isDirectory())
+
     def mkdirs(self, path: str) -> None:
         self._fs.mkdirs(self._p(path))
 

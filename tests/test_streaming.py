@@ -3,13 +3,15 @@ The flight lines here are made up for the tests."""
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from recordstats.plans import flights, text
+from recordstats.queries import streams
 from recordstats.sources.lines import LINE_SCHEMA, line_stream
 from recordstats.streaming import jobs
 from recordstats.streaming.sinks import read_latest, read_published
-from tests.conftest import lines_df
+from tests.conftest import duck, lines_df, normalize
 
 FLIGHT = "{y},{m},{d},4,NA,NA,NA,NA,NA,NA,NA,NA,NA,NA,NA,NA,{o},{t},NA,NA,NA,{c},NA,{v}"
 
@@ -152,3 +154,28 @@ def test_compacted_changelog_reads_the_same(spark, tmp_path):
     assert sorted(map(tuple, read_latest(spark, out, ["word"], schema).collect())) == [("a", 2), ("b", 4), ("c", 5)]
     assert compact_changelog(spark, out, ["word"], schema) == 3
     assert sorted(map(tuple, read_latest(spark, out, ["word"], schema).collect())) == [("a", 2), ("b", 4), ("c", 5)]
+
+
+@pytest.fixture(scope="module")
+def part_files(spark, data_root, tmp_path_factory):
+    """The line tables, each as a folder of several part files."""
+    folder = tmp_path_factory.mktemp("tables")
+    for table in ("text_lines", "flight_lines", "weather_lines"):
+        spark.read.parquet(f"{data_root}/sf0.001/{table}.parquet").repartition(3).write.parquet(f"{folder}/{table}.parquet")
+    return str(folder)
+
+
+STREAMS = [
+    "word_count_stream", "palindrome_count_stream", "airport_traffic_stream", "top_airports_stream", "monthly_max_temperature_stream",
+    "flight_line_copies_stream", "weather_line_copies_stream", "hourly_word_counts_by_arrival", "top_words_stream",
+]
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_streams_read_tables_of_part_files(spark, part_files, data_root, name):
+    expected = duck(f"{data_root}/sf0.001").execute(getattr(streams, f"{name.upper()}_SQL")).fetchall()
+    assert normalize(getattr(streams, name)(spark, part_files).collect()) == normalize(expected)
+
+
+def test_daily_traffic_reads_a_table_of_part_files(spark, part_files):
+    assert streams.daily_airport_traffic_watermarked(spark, part_files).count() > 0
