@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordstats.llm.tables import broadcast_if_small
+from recordstats.llm.tables import ROW, broadcast_if_small, numbered
 from recordstats.session import checkpointed
 
 #: A comment, a tag with its attributes, or a declaration.
@@ -43,8 +43,8 @@ READERS = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*["']?(?:[^"'>]*\s)?(?:c
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?=\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 #: Innermost elements that a start tag ends; every one ends a paragraph.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-#: A subtree is a template if this share of a host's different pages has it, and at least so many of them.
-TEMPLATE_SHARE, TEMPLATE_PAGES = 0.3, 4
+#: A subtree is a template if so many different pages of a host have it, or this share of them and at least so many.
+ALWAYS_PAGES, TEMPLATE_SHARE, TEMPLATE_PAGES = 10, 0.3, 4
 
 
 class _Element:
@@ -159,29 +159,30 @@ def main_text(page: str | None, templates: frozenset[int] = frozenset()) -> str:
 
 def _subtrees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hosts, bodies, marks = [], [], []
-        for host, page in zip(batch.column(0).to_pylist(), batch.column(1)):
+        bodies, marks = [], []
+        for page in batch.column(2):
             blocks, seen = page_blocks(page.as_py() or "")
             body = xxhash.xxh64_intdigest("\0".join(b for b, inside in blocks if inside).encode("utf-8", "surrogatepass") or str(seen)) >> 1
-            for mark in (0, *seen):  # 0 stands for the page itself
-                hosts.append(host), bodies.append(body), marks.append(mark)
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(marks, pa.int64()), pa.array(bodies, pa.int64())], ["host", "mark", "body"])
+            bodies.append(body), marks.append([0, *seen])  # 0 stands for the page itself
+        found = [batch.column(0), batch.column(1), pa.array(bodies, pa.int64()), pa.array(marks, pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays(found, [ROW, "host", "body", "marks"])
 
 
-def host_templates(pages: DataFrame) -> DataFrame:
-    """(host, templates): hashes of the subtrees that recur across a host's pages.
+def page_templates(pages: DataFrame) -> DataFrame:
+    """(_row, templates): for each page that has any, the hashes of its subtrees that recur across its host.
 
-    ``pages`` has ``host`` and ``html``. Pages with the same article count
-    once, so that an article with many copies is not taken for a template.
-    The counts are combined before each shuffle, so one very large host is no hot spot,
-    and a host has at most as many templates as its pages have subtrees, divided by the share.
+    ``pages`` has ``_row``, ``host`` and ``html``. Pages with the same article count
+    once, so that an article with many copies is not taken for a template. A subtree on ``ALWAYS_PAGES`` pages is one however
+    large the host is. The counts are combined before each shuffle, so one very large host is no hot spot, and every page is
+    matched with its own subtrees only.
     """
-    found = pages.where("host != ''").mapInArrow(_subtrees, "host string, mark bigint, body bigint")
-    counts = checkpointed(found.distinct().groupBy("host", "mark").agg(F.count("*").alias("pages")))
+    found = checkpointed(pages.where("host != ''").select(ROW, "host", "html").mapInArrow(_subtrees, f"{ROW} bigint, host string, body bigint, marks array<bigint>"))
+    each = found.select(ROW, "host", "body", F.explode("marks").alias("mark"))
+    counts = checkpointed(each.select("host", "mark", "body").distinct().groupBy("host", "mark").agg(F.count("*").alias("pages")).where(f"mark = 0 or pages >= {TEMPLATE_PAGES}"))
     of_host = counts.where("mark = 0").select("host", F.col("pages").alias("all_pages"))
-    often = (F.col("pages") >= TEMPLATE_PAGES) & (F.col("pages") >= TEMPLATE_SHARE * F.col("all_pages"))
-    recurring = counts.where(f"mark != 0 and pages >= {TEMPLATE_PAGES}").join(of_host, "host").where(often)
-    return checkpointed(recurring.groupBy("host").agg(F.collect_list("mark").alias("templates")))
+    often = F.col("pages") >= F.least(F.lit(ALWAYS_PAGES), TEMPLATE_SHARE * F.col("all_pages"))
+    recurring = checkpointed(counts.where("mark != 0").join(of_host, "host").where(often).select("host", "mark"))
+    return each.join(broadcast_if_small(recurring), ["host", "mark"]).groupBy(ROW).agg(F.collect_set("mark").alias("templates"))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -192,8 +193,8 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     a host in their URL are cleaned by their markup alone. Other columns are not read.
     """
     host = F.coalesce(F.regexp_extract(F.lower(url_col), r"^\s*[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit(""))
-    rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host.alias("host"))
-    templates = host_templates(rows.select("host", "html"))
+    rows = numbered(pages).select(ROW, F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host.alias("host"))
+    templates = checkpointed(page_templates(rows))
 
     def texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -201,5 +202,5 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
             found = [main_text(page.as_py(), frozenset(marks or ())) for page, marks in zip(batch.column(2), known)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.string())], ["id", "url", "text"])
 
-    known = rows.join(broadcast_if_small(templates), "host", "left").select("id", "url", "html", "templates")
+    known = rows.join(templates, ROW, "left").select("id", "url", "html", "templates")
     return known.mapInArrow(texts, "id bigint, url string, text string")

@@ -160,3 +160,12 @@ def test_conversations_read_back_as_they_were(spark):
         r = found[conv]
         assert (r.n_turns, r.turns_sha256) == (len(own), hashlib.sha256(said.encode()).hexdigest())
         assert (r.loss_chars, r.loss_sha256) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
+
+
+def test_a_block_on_ten_pages_goes_however_large_the_host_is(spark):
+    """The pages are made up: of 200 on one host, 12 share a section's block and 4 share a sentence."""
+    page = "<html><body><div><p>Story {0} tells of matter {0}.</p>{1}</div></body></html>"
+    shared = lambda i: "<div><p>From our harbour desk</p></div>" if i < 12 else "<p>So it goes</p>" if i < 16 else ""
+    pages = [(i, "http://news.example/a", page.format(i, shared(i))) for i in range(200)]
+    found = {r.id: r.text for r in extract_text(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()}
+    assert found == {i: f"Story {i} tells of matter {i}." + (" So it goes" if 12 <= i < 16 else "") for i in range(200)}
