@@ -144,6 +144,10 @@ def _packed(examples: Iterable[Piece], limits: Limits, window: int, least_cut: i
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), ARROW_OUT)], schema=ARROW_OUT)
 
 
+#: A capital whose lower case ends in a mark, and controls that are white space to Python but signs to the tokenizer.
+APART = re.compile("[\u0130\x1c-\x1f]")
+
+
 def _byte_letters() -> str:
     """The character that stands for each byte in a byte-level vocabulary: itself if it is printable, else the next from 256 on."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -184,7 +188,7 @@ class WordIds(dict):
             return pack(f"<{len(numbers)}I", *numbers)
         text = word.decode()
         stem = text.rstrip(TRAILING)
-        if len(stem) < len(text) and stem[-1:].isalnum() and "<" not in text:
+        if len(stem) < len(text) and stem[-1:].lower().isalnum() and "<" not in text:
             return self[stem.encode()] + self[text[len(stem) :].encode()]
         lower = normalize("NFC", text).lower()
         if lower.isalpha() and max(lower) < "\u0370":  # beyond Latin, letters have more than one way to lower case
@@ -199,7 +203,7 @@ class WordIds(dict):
         if text.isascii():
             plain = b"!!" not in data.translate(SIGNS) and b"<" not in data
         else:
-            plain = not ("_" in text or "<" in text or TOGETHER.search(text) or MARKS.search(text))
+            plain = not ("_" in text or "<" in text or APART.search(text) or TOGETHER.search(text) or MARKS.search(text))
         if plain:  # full stops and commas are tokens of their own, and ASCII letters can be lower-cased at once
             data = data.lower().replace(b",", b" , ").replace(b".", b" . ")
         return b"".join(map(self.__getitem__, data.split()))

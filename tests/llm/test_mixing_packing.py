@@ -4,12 +4,14 @@ import os
 from collections import defaultdict
 
 import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from recordstats.llm.mixing import mixing_plan, source_targets, with_copies
-from recordstats.llm.packing import Limits, pack_examples, pack_texts
+from recordstats.llm.packing import Limits, WordIds, pack_examples, pack_texts
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -122,3 +124,13 @@ def test_pipeline_stages_hand_on_whole_documents(spark, tmp_path):
     assert stored.where(F.col("doc_id").between(100, 199)).count() == 0
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.collect()} == {r.doc_id for r in stored.collect()}
+
+
+WORD_IDS = WordIds(TOKENIZER)
+
+
+@settings(max_examples=2000, deadline=None)
+@given(st.text(st.one_of(st.sampled_from("abI ,.!_'<-0\n\u0130\u0301\x1c\x1f\x85\u00a0\u00df\u03a3\u4e2d"), st.characters(codec="utf-8")), max_size=12))
+def test_words_have_the_ids_of_the_tokenizer(text):
+    expected = WORD_IDS.tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(WORD_IDS.encode(text), "<u4").tolist() == expected
