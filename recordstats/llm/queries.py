@@ -93,12 +93,13 @@ def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """For every document, what is left without the strings of 400 bytes that occur elsewhere too."""
+    """For every document, what is left without the strings of 400 bytes that occur elsewhere too. A character that was cut shows as U+FFFD."""
     found = repeats.remove_repeats(read_table(spark, folder, "documents"))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return found.select(
         F.col("id").alias("doc_id"), (F.length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 
