@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from recordstats.functions.fields import calendar_day, delimited_fields, whole_number
 from recordstats.operators.flights import DATE_FIELDS, FLIGHT_MIN_FIELDS, distinct_flights, parse_flights
 from recordstats.operators.parse import delimited_problem
-from recordstats.sources.files import FileSystem
-from recordstats.sources.sinks import refuse_existing, write_table
+from recordstats.plans.runs import set_aside
+from recordstats.sources.sinks import write_table
 
 TEXT_FIELDS = {"carrier": 8, "flight_num": 9, "tail_num": 10}
 NUMBER_FIELDS = {"arr_delay": 14, "dep_delay": 15, "distance": 18}
@@ -57,14 +57,11 @@ def unusable_flights(lines: DataFrame) -> DataFrame:
 def write_flight_table(lines: DataFrame, path: str, quarantine_path: str) -> str:
     """Store the flight table in the new folder ``path``, a subfolder for each month, and the unusable lines in ``quarantine_path``.
 
-    Both folders appear only once they are whole, the table last. A stopped run can be repeated: if it had already set the
-    lines aside, they are taken as they are. An existing table is refused. Within a month the rows are sorted by date, so a span of dates reads the folders
+    Both folders appear only once they are whole, the table last. A stopped run can be repeated: the lines that it had already set
+    aside for this table are taken as they are. An existing table is refused, and so is any other folder for the unusable lines. Within a month the rows are sorted by date, so a span of dates reads the folders
     of its months and skips the row groups of other days.
     """
-    spark = lines.sparkSession
-    refuse_existing(spark, path)
-    if not FileSystem(spark, quarantine_path).exists(quarantine_path):
-        write_table(unusable_flights(lines), quarantine_path)
+    set_aside(lines.sparkSession, unusable_flights(lines), path, quarantine_path)
     rows = clean_flights(lines).withColumn("flight_month", F.date_format("flight_date", "yyyy-MM"))
     ordered = rows.repartitionByRange("flight_date", "line_id").sortWithinPartitions("flight_date", "line_id")
     return write_table(ordered, path, partition_by=["flight_month"])

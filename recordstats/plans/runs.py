@@ -36,7 +36,7 @@ def read_input(spark: SparkSession, path: str, fmt: str = "text") -> DataFrame:
     raise ValueError("fmt must be 'text' or 'parquet'")
 
 
-def _set_aside(spark: SparkSession, unreadable: DataFrame, output_path: str, quarantine_path: str | None) -> None:
+def set_aside(spark: SparkSession, unreadable: DataFrame, output_path: str, quarantine_path: str | None) -> None:
     """Writes the unreadable lines of a run that will write ``output_path``.
 
     An existing output folder is refused before anything is written. The
@@ -90,7 +90,7 @@ def run_airport_traffic(
 ) -> str:
     """``airport<TAB>n`` lines ascending by airport."""
     lines = read_input(spark, input_path, fmt)
-    _set_aside(spark, flight_quarantine(lines), output_path, None if strict else quarantine_path)
+    set_aside(spark, flight_quarantine(lines), output_path, None if strict else quarantine_path)
     result = flights.airport_traffic(lines, strict=strict)
     return write_key_values(result, output_path, "airport", "n", single_file=single_file)
 
@@ -107,7 +107,7 @@ def run_top_airports(
     """``airport<TAB>n`` lines of the ``k`` busiest airports, busiest first,
     in one file."""
     lines = read_input(spark, input_path, fmt)
-    _set_aside(spark, flight_quarantine(lines), output_path, None if strict else quarantine_path)
+    set_aside(spark, flight_quarantine(lines), output_path, None if strict else quarantine_path)
     result = flights.top_airports(lines, k=k, strict=strict)
     return write_key_values(result, output_path, "airport", "n", order_by=["position"], single_file=True)
 
@@ -123,7 +123,7 @@ def run_monthly_max_temperature(
 ) -> str:
     """``month<TAB>max_temp`` lines ascending by month."""
     lines = read_input(spark, input_path, fmt)
-    _set_aside(spark, weather_quarantine(lines), output_path, None if strict else quarantine_path)
+    set_aside(spark, weather_quarantine(lines), output_path, None if strict else quarantine_path)
     result = weather.monthly_max_temperature(lines, strict=strict)
     return write_key_values(result, output_path, "month", "max_temp", single_file=single_file)
 

@@ -69,7 +69,7 @@ def test_a_refused_run_writes_nothing_and_a_stopped_one_can_be_repeated(spark, t
         runs.run_airport_traffic(spark, str(source), str(out), quarantine_path=str(bad))
     assert not bad.exists()
     other = tmp_path / "other"
-    runs._set_aside(spark, runs.flight_quarantine(runs.read_input(spark, str(source))), str(other), str(bad))  # then it stops
+    runs.set_aside(spark, runs.flight_quarantine(runs.read_input(spark, str(source))), str(other), str(bad))  # then it stops
     runs.run_airport_traffic(spark, str(source), str(other), quarantine_path=str(bad))
     assert [r.value for r in spark.read.parquet(str(bad)).collect()] == ["short,line"] and other.exists()
     with pytest.raises(FileExistsError):
