@@ -59,24 +59,33 @@ TIMETABLE_FIELDS = {
 }
 
 
-def flown_timetable(lines: DataFrame) -> DataFrame:
-    """Flights that were neither cancelled nor diverted and tell all their times, repeated lines once.
+def with_local_times(flights: DataFrame) -> DataFrame:
+    """Parsed flights with their ``flight_date``, and ``departs`` and ``arrives`` in minutes since 1970 on local clocks.
 
-    ``line_id, flight_date, carrier, tail_num, origin, dest``; ``departs`` and ``arrives``, the scheduled times in minutes since
-    1970 on local clocks; and ``dep_delay`` and ``arr_delay`` in minutes. An arrival clock earlier than the
-    departure clock means the next day.
+    Reads the raw ``year``, ``month``, ``day``, ``departs`` and ``arrives``; flights that lack any of them are dropped. An
+    arrival clock earlier than the departure clock means the next day.
     """
-    digested = lines.select("line_id", "value", F.sha2("value", 256).alias("digest"))
-    parsed = parse_flights(digested, keep=("line_id", "digest"), extra_fields=TIMETABLE_FIELDS).where("cancelled = '0' and diverted = '0'")
-    day = calendar_day("year", "month", "day")
-    timed = parsed.select(
-        "line_id", "digest", day.alias("flight_date"), "carrier", "tail_num", "origin", "dest",
-        clock_minutes("departs").alias("departs"), clock_minutes("arrives").alias("arrives"),
-        whole_number("dep_delay", 4, signed=True).alias("dep_delay"), whole_number("arr_delay", 4, signed=True).alias("arr_delay"),
-    ).dropna(subset=["flight_date", "departs", "arrives", "dep_delay", "arr_delay"])
+    read = {"flight_date": calendar_day("year", "month", "day"), "departs": clock_minutes("departs"), "arrives": clock_minutes("arrives")}
+    timed = flights.withColumns(read).dropna(subset=list(read)).drop(*DATE_FIELDS)
     midnight = F.unix_date("flight_date").cast("bigint") * DAY_MINUTES
     next_day = F.when(F.col("arrives") < F.col("departs"), DAY_MINUTES).otherwise(0)
-    return distinct_flights(timed.withColumns({"departs": midnight + F.col("departs"), "arrives": midnight + F.col("arrives") + next_day}))
+    return timed.withColumns({"departs": midnight + F.col("departs"), "arrives": midnight + F.col("arrives") + next_day})
+
+
+def digested(lines: DataFrame) -> DataFrame:
+    """``line_id``, ``value`` and a ``digest`` that tells different lines apart."""
+    return lines.select("line_id", "value", F.sha2("value", 256).alias("digest"))
+
+
+def flown_timetable(lines: DataFrame) -> DataFrame:
+    """Flights that were neither cancelled nor diverted and tell all their times, repeated lines once.
+
+    ``line_id, flight_date, carrier, tail_num, origin, dest``; the scheduled ``departs`` and ``arrives`` of
+    ``with_local_times``; and ``dep_delay`` and ``arr_delay`` in minutes.
+    """
+    parsed = parse_flights(digested(lines), keep=("line_id", "digest"), extra_fields=TIMETABLE_FIELDS).where("cancelled = '0' and diverted = '0'")
+    delays = {name: whole_number(name, 4, signed=True) for name in ("dep_delay", "arr_delay")}
+    return distinct_flights(with_local_times(parsed).withColumns(delays).dropna(subset=list(delays)).drop("cancelled", "diverted"))
 
 
 def flight_quarantine(lines: DataFrame) -> DataFrame:

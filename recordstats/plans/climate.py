@@ -1,4 +1,4 @@
-"""Jobs that follow weather over time: trends of stations, and the weather before each flight."""
+"""Jobs that follow weather over time: trends, heat waves and suspect readings of stations, and the weather before each flight."""
 
 from __future__ import annotations
 
@@ -45,6 +45,46 @@ def station_temperature_trend(lines: DataFrame) -> DataFrame:
     return by_station.where("days_differ").select("station", "readings", trend.alias("trend"))
 
 
+def heat_waves(lines: DataFrame, share: float = 0.9, shortest: int = 2) -> DataFrame:
+    """``(station, start_date, days, max_temp)``: runs of at least ``shortest`` days that are unusually hot for their station.
+
+    A day's high is its largest valid reading. A day is hot if at least ``share`` of the station's highs lie below its own; a
+    day without a valid reading ends a run. Only daily highs are shuffled, so a station holds one row for each day of its history.
+    """
+    readings = valid_readings(lines, fields=("station", "date"), keep=())
+    dated = readings.select("station", _day(F.col("date")).alias("day"), "temp").where("day is not null")
+    highs = dated.groupBy("station", "day").agg(F.max("temp").alias("high"))
+    by_heat, all_days = Window.partitionBy("station").orderBy("high"), Window.partitionBy("station")
+    cooler = (F.rank().over(by_heat) - 1) / F.count("*").over(all_days)
+    hot = highs.withColumn("cooler", cooler).where(F.col("cooler") >= share)
+    # consecutive days keep their distance to their number in order
+    run = F.date_sub("day", F.row_number().over(Window.partitionBy("station").orderBy("day")))
+    waves = hot.withColumn("run", run).groupBy("station", "run").agg(
+        F.min("day").alias("start_date"), F.count("*").cast("int").alias("days"), F.max("high").alias("max_temp")
+    )
+    return waves.where(F.col("days") >= shortest).drop("run")
+
+
+def suspect_temperatures(lines: DataFrame, times: float = 5, fewest: int = 10, least_spread: float = 10) -> DataFrame:
+    """``(line_id, station, month, temp, usual, spread)``: valid readings far from what their station measures in that month.
+
+    ``usual`` is the median of the station's valid readings of the month in all years, ``spread`` the median of their distances
+    from it, at least ``least_spread``. Suspect are readings more than ``times`` the spread away; months with under ``fewest`` readings have none.
+
+    Readings are first counted by value, so the exact medians come from small tables however many readings a station has.
+    Only the suspect values meet the lines again.
+    """
+    readings = valid_readings(lines, fields=("station", "month"))
+    counted = readings.groupBy("station", "month", "temp").agg(F.count("*").alias("n"))
+    pooled = Window.partitionBy("station", "month")
+    usual = counted.withColumns({"readings": F.sum("n").over(pooled), "usual": F.percentile("temp", 0.5, F.col("n")).over(pooled)})
+    distance = F.abs(F.col("temp") - F.col("usual"))
+    spread = F.greatest(F.percentile(distance, 0.5, F.col("n")).over(pooled), F.lit(float(least_spread)))
+    values = usual.where(F.col("readings") >= fewest).withColumn("spread", spread).where(distance > times * F.col("spread"))
+    key = ["station", "month", "temp"]
+    return lookup_join(readings, checkpointed(values), key, key, ["usual", "spread"], how="inner", max_broadcast_rows=BROADCAST_ROW_LIMIT)
+
+
 def last_reading_of_day(lines: DataFrame, stations: DataFrame) -> DataFrame:
     """``(station, day, last)``: the last valid reading (observed_at, line_id, temp) of each day at ``stations``, times in UTC."""
     readings = valid_readings(lines, fields=("station", "date", "time"))

@@ -15,6 +15,7 @@ from recordstats.functions.text import is_palindrome, line_tokens
 from recordstats.operators.aggregates import count_by_key, top_k, top_k_per_group
 from recordstats.operators.sketches import approx_distinct, approx_top_items
 from recordstats.operators.text import filter_palindromes, tokenize
+from recordstats.session import checkpointed
 
 
 def words(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -150,3 +151,30 @@ def approx_top_words(lines: DataFrame, k: int = 20, max_items_tracked: int = 100
     """The ``k`` most frequent tokens with estimated counts, from a sketch of
     bounded size: ``(word, n)``."""
     return approx_top_items(words(lines), "word", k=k, max_items_tracked=max_items_tracked)
+
+
+def word_pairs(lines: DataFrame, least_score: float = 10.83) -> DataFrame:
+    """``(first, second, n, score)``: neighbouring words that occur together more often than chance explains.
+
+    Runs of spaces count as one, so the empty tokens of the counting jobs play no part. ``score`` is the log-likelihood
+    ratio of the pair's two-by-two table against independent words; chance exceeds 10.83 once in a thousand pairs.
+
+    Pairs are counted and stored once. Their words' totals are sums of these counts, so a common word brings
+    one row for each of its neighbours to the joins, not one for each occurrence.
+    """
+    # behind a generator the words are split once, not for each of their uses
+    split = lines.select(F.explode(F.array(F.filter(F.split("value", " "), lambda word: word != ""))).alias("words"))
+    starts = F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(0)))
+    pairs = split.select(F.inline(F.arrays_zip(starts.alias("first"), F.slice("words", 2, F.size("words")).alias("second"))).alias("first", "second"))
+    counted = checkpointed(count_by_key(pairs, ["first", "second"]))
+    total = float(counted.agg(F.sum("n")).first()[0] or 0)
+    firsts = counted.groupBy("first").agg(F.sum("n").alias("a"))
+    seconds = counted.groupBy("second").agg(F.sum("n").alias("b"))
+
+    n, a, b = (F.col(c).cast("double") for c in "nab")
+    # all four cells are equally far from what independent words would give
+    above = n - a * b / total
+    cells = [(n, a * b, above), (a - n, a * (total - b), -above), (b - n, (total - a) * b, -above), (total - a - b + n, (total - a) * (total - b), above)]
+    terms = [F.when(seen > 0, seen * F.log1p(off * total / product)).otherwise(0.0) for seen, product, off in cells]
+    scored = counted.join(firsts, "first").join(seconds, "second").where(above > 0).withColumn("score", 2 * sum(terms[1:], terms[0]))
+    return scored.where(F.col("score") >= least_score).select("first", "second", "n", "score")
