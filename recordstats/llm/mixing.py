@@ -20,7 +20,7 @@ def word_count(text: Column) -> Column:
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
-    """(source, source_size, target) from the (source, size) of each document.
+    """(source, source_size, mean_size, target) from the (source, size) of each document.
 
     Sources in code point order, null last, take ``weights`` in turn and share
     ``share`` times all sizes. A target stops at ``most`` times its source's
@@ -28,7 +28,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
     In order of size per weight the sources that stop come first, so running
     sums give the final level at once.
     """
-    each = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    each = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.avg(F.nullif("size", F.lit(0))).alias("mean_size"))
     turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(weights)
     weighed = each.withColumn("weight", F.element_at(F.array(*(F.lit(float(w)) for w in weights)), turn + 1))
     filling = Window.orderBy(F.col("source_size") / F.col("weight"), F.asc_nulls_last("source"))
@@ -38,13 +38,18 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
     level = (F.sum("source_size").over(everything) * share - stopped) / open_weight
     levels = weighed.withColumn("level", level).withColumn("level", F.max("level").over(everything))
     target = F.least(F.col("source_size") * F.lit(float(most)), F.col("level") * F.col("weight"))
-    return levels.select("source", "source_size", target.alias("target"))
+    return levels.select("source", "source_size", "mean_size", target.alias("target"))
 
 
-def _pareto_rank(id_col: Column, part: Column, seed: int) -> Column:
-    """Random odds divided by inclusion odds, as a place between 0 and 1 that keeps the order."""
+def _pareto_rank(id_col: Column, size: Column, part: Column, mean_size: Column, seed: int) -> Column:
+    """Random odds divided by inclusion odds, as a place between 0 and 1 that keeps the order.
+
+    The odds of inclusion are those of ``part``, divided by the square root of the size in mean sizes. (A root is the same on
+    every machine to the last bit, which other powers are not.)
+    """
     uniform = (F.xxhash64(F.lit(seed), id_col).bitwiseAND(F.lit((1 << 52) - 1)) + 0.5) / float(1 << 52)
-    rank = F.try_divide(uniform * (1 - part), (1 - uniform) * part)  # null where nothing is left to chance
+    length = F.sqrt(F.try_divide(F.greatest(size, F.lit(1)), mean_size))
+    rank = F.try_divide(uniform * (1 - part), (1 - uniform) * part) * length  # null where nothing is left to chance
     return rank / (1 + rank)
 
 
@@ -54,10 +59,14 @@ def mixing_plan(
     """One row per source that says which of its documents the mix takes, and how often.
 
     ``sizes`` has ``id``, ``source`` and ``size``, and should be cheap to read
-    again. Each document is due target / source_size copies. The whole ones are certain; for the
+    again. A source's documents are due target / source_size copies. The whole ones are certain; for the
     part that remains, documents are ranked by random odds over inclusion odds
     and taken in this order as long as the source's target allows. The gap that
     is left is closed by the one later document that fits it best.
+
+    The odds of inclusion fall with the square root of a document's size: one of four times
+    the words has half the odds. So a few long documents don't use up the
+    words of a source, and the mix holds more different texts.
     """
     targets = source_targets(sizes, weights, share, most)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -68,7 +77,7 @@ def mixing_plan(
     of_source = F.col("t.source").eqNullSafe(F.col("s.source"))
     ranked = (
         sizes.where("size > 0").alias("s").join(broadcast_if_small(targets.where("part > 0")).alias("t"), of_source)
-        .select("t.source", "size", "due", _pareto_rank(F.col("s.id"), F.col("part"), seed).alias("rank"))
+        .select("t.source", "size", "due", _pareto_rank(F.col("s.id"), F.col("size"), F.col("part"), F.col("mean_size"), seed).alias("rank"))
         .withColumn("step", F.floor(F.col("rank") * STEPS))
     )
     by_step = Window.partitionBy("source").orderBy("step")
@@ -100,17 +109,17 @@ def mixing_plan(
 
 
 def with_copies(
-    docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", source_col: str = "source", mix_col: str = "mix", seed: int = 7
+    docs: DataFrame, plan: DataFrame, size: Column, id_col: str = "doc_id", source_col: str = "source", mix_col: str = "mix", seed: int = 7
 ) -> DataFrame:
     """``docs`` and the struct ``mix_col``: source_size and target of the source, and ``copies``, how often the row is taken.
 
-    ``plan`` and ``seed`` are those of ``mixing_plan``. The choice depends on a row's id and source alone,
-    so reruns agree and rows that repeat an id in a source stand or fall together. Null ids and sources are
+    ``plan`` and ``seed`` are those of ``mixing_plan``, and ``size`` is the size it was given for a row. The choice depends on a row's
+    id, size and source alone, so reruns agree and repeated rows stand or fall together. Null ids and sources are
     values like any other. Other columns pass through; one named ``mix_col`` is replaced.
     """
     small = broadcast_if_small(plan.select(F.struct(*plan.columns).alias("_plan")))
     named = {c: F.col(f"_plan.{c}") for c in plan.columns}
-    rank = _pareto_rank(F.col(id_col).cast("long"), named["part"], seed)
+    rank = _pareto_rank(F.col(id_col).cast("long"), size, named["part"], named["mean_size"], seed)
     sampled = (named["part"] > 0) & ((rank <= named["cut"]) | (rank == named["closing"]))
     mix = F.struct(named["source_size"], named["target"], (named["whole"] + F.when(sampled, 1).otherwise(0)).cast("int").alias("copies"))
     return docs.join(small, F.col(source_col).eqNullSafe(named["source"]), "left").withColumn(mix_col, mix).drop("_plan")

@@ -58,7 +58,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, how many of its words a mix of sources at 3:1:2 takes, repeats counted."""
     docs = read_table(spark, folder, "documents")
     sizes = checkpointed(docs.select(F.col("doc_id").alias("id"), "source", mixing.word_count(F.col("text")).alias("size")))
-    mixed = mixing.with_copies(sizes, mixing.mixing_plan(sizes), id_col="id")
+    mixed = mixing.with_copies(sizes, mixing.mixing_plan(sizes), F.col("size"), id_col="id")
     taken = F.col("size") * F.col("mix.copies")
     return mixed.select(F.col("id").alias("doc_id"), "size", "mix.source_size", "mix.target", taken.alias("taken"), "source")
 

@@ -43,7 +43,7 @@ def test_the_mix_comes_near_its_targets_and_reruns_agree(spark):
     rows = [(i, "abcd"[min(i % 7, 3)], 1 + i * i % 97) for i in range(2000)] + [(5000, None, 0), (None, "a", 3)]
     docs = spark.createDataFrame(rows, "doc_id bigint, source string, size bigint")
     plan = mixing_plan(docs.withColumnRenamed("doc_id", "id"))
-    mixed = with_copies(docs, plan).collect()
+    mixed = with_copies(docs, plan, F.col("size")).collect()
     assert len(mixed) == len(rows)
     taken, target = defaultdict(int), {}
     for r in mixed:
@@ -51,10 +51,19 @@ def test_the_mix_comes_near_its_targets_and_reruns_agree(spark):
         taken[r.source] += r["size"] * r.mix.copies
         target[r.source] = r.mix.target
     assert all(abs(taken[s] - t) <= 97 for s, t in target.items())
-    again = with_copies(docs.repartition(5), mixing_plan(docs.repartition(3).withColumnRenamed("doc_id", "id"))).collect()
+    again = with_copies(docs.repartition(5), mixing_plan(docs.repartition(3).withColumnRenamed("doc_id", "id")), F.col("size")).collect()
     assert sorted(map(str, again)) == sorted(map(str, mixed))
 
 
+def test_inclusion_rates_follow_the_odds(spark):
+    docs = spark.range(40000).selectExpr("id", "'a' as source", "if(id % 2 = 0, 100L, 900L) as size")
+    plan = mixing_plan(docs, weights=(1.0,), share=1.4)
+    rates = {r["size"]: r.copies - 1 for r in with_copies(docs, plan, F.col("size"), id_col="id").groupBy("size").agg(F.avg("mix.copies").alias("copies")).collect()}
+    odds = {size: rate / (1 - rate) for size, rate in rates.items()}
+    assert abs(odds[100] / odds[900] - 3) < 0.25
+    assert abs((100 * rates[100] + 900 * rates[900]) / 1000 - 0.4) < 0.001
+
+
 def _checked_sequences(pieces, limits):
     """Every sequence is gapless and within the limits, every example whole; returns the examples' ids."""
     sequences, examples = defaultdict(list), defaultdict(list)
