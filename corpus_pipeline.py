@@ -39,8 +39,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as a mix of the sources at 3:1:2 takes them; some repeat, some are left out."""
-    sizes = checkpointed(docs.select(F.col("doc_id").alias("id"), "source", word_count(F.col("text")).alias("size")))
-    mixed = with_copies(docs, mixing_plan(sizes), mix_col="_mix")
+    size = word_count(F.col("text"))
+    sizes = checkpointed(docs.select(F.col("doc_id").alias("id"), "source", size.alias("size")))
+    mixed = with_copies(docs, mixing_plan(sizes), size, mix_col="_mix")
     return mixed.withColumn("_mix", F.explode(F.array_repeat(F.lit(True), F.col("_mix.copies")))).drop("_mix")
 
 
