@@ -69,6 +69,76 @@ def _spanning_links(match: np.ndarray, rows: np.ndarray, columns: np.ndarray) ->
     yield from zip(columns.tolist(), across.tolist())
 
 
+def _groups_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The rows of each group (the first column) in pieces of at most ``BLOCK`` rows."""
+    for batch in batches:
+        for at in range(0, len(batch), BLOCK):
+            part = batch.slice(at, BLOCK)
+            groups = part.column(0).to_numpy()
+            for group in np.unique(groups):
+                yield int(group), part.take(pa.array(np.flatnonzero(groups == group)))
+
+
+def shares(home: np.ndarray, reached: np.ndarray, nodes: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Where vectors go, as (row, cell, block, visitor): each into one block of its home cell, and as a visitor into every block of
+    all cells in reach. ``blocks`` is the number of blocks of each cell."""
+    own = (nodes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % blocks[home].astype(np.uint64)
+    sent, cell = np.nonzero(reached)
+    times = blocks[cell]
+    block = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    row = np.concatenate([np.arange(len(home)), np.repeat(sent, times)])
+    return row, np.concatenate([home, np.repeat(cell, times)]), np.concatenate([own.astype(int), block]), np.arange(len(row)) >= len(home)
+
+
+def dealt_to_cells(points: DataFrame, radius: float) -> DataFrame:
+    """``points`` (group, node, copies, vector) in the cells and blocks where they are compared, as ``DEALT`` rows.
+
+    The vectors of each cell are counted first, and it gets as many blocks as its own number needs. So a block stays
+    near ``BLOCK`` vectors even if one cell holds a whole group.
+    """
+    sizes = points.groupBy("group").agg(F.count("*").alias("size"))
+    total = points.count()
+    pivots_due = F.least(F.lit(GROUP_PIVOTS), F.floor(F.col("size") / BLOCK), F.floor(F.col("size") * ALL_PIVOTS / max(total, 1)))
+    large = checkpointed(
+        sizes.where(F.col("size") > BLOCK).withColumn("pivots", F.greatest(F.lit(1), pivots_due))
+        .withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("long"))
+    )
+    by_chance = Window.partitionBy("group").orderBy(F.xxhash64("node"), "node")
+    divided = points.join(broadcast_if_small(large.where("pivots > 1")), "group")
+    drawn = divided.withColumn("turn", F.row_number().over(by_chance)).where(f"turn <= {GROUP_PIVOTS} and turn <= pivots")
+    pivots: dict[int, list] = {}
+    for group, vector in drawn.select("group", "vector").collect():  # at most ALL_PIVOTS
+        pivots.setdefault(group, []).append(vector)
+    pivots = {group: np.array(v) / np.linalg.norm(v, axis=1, keepdims=True) for group, v in pivots.items()}
+
+    def count_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group, some in _groups_of(batches):
+            cells, counts = np.unique(cells_in_reach(_matrix(some.column(1)), pivots[group], radius)[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array([group] * len(cells), pa.int64()), pa.array(cells), pa.array(counts)], ["group", "cell", "n"])
+
+    blocks = {group: np.ones(len(v), int) for group, v in pivots.items()}
+    if pivots:
+        counted = divided.select("group", "vector").mapInArrow(count_cells, "group bigint, cell bigint, n bigint")
+        for group, cell, n in counted.groupBy("group", "cell").agg(F.sum("n")).collect():  # at most ALL_PIVOTS
+            blocks[group][cell] = -(-n // BLOCK)
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group, some in _groups_of(batches):
+            home, reached, parts = np.zeros(len(some), int), np.ones((len(some), 1), bool), some.column(4).to_numpy()[:1]
+            if group in pivots:
+                home, reached = cells_in_reach(_matrix(some.column(3)), pivots[group], radius)
+                parts = blocks[group]
+            row, cell, block, visitor = shares(home, reached, some.column(1).to_numpy(), parts)
+            row = pa.array(row)
+            yield pa.RecordBatch.from_arrays([
+                some.column(0).take(row), pa.array(cell, pa.int32()), pa.array(block, pa.int32()), pa.array(visitor),
+                *(some.column(i).take(row) for i in (1, 2, 3)),
+            ], schema=ARROW_DEALT)
+
+    parts = F.coalesce("blocks", F.lit(1).cast("long"))
+    return points.join(broadcast_if_small(large), "group", "left").select("group", "node", "copies", "vector", parts).mapInArrow(deal, DEALT)
+
+
 def _join_cells(batches: Iterable[pa.RecordBatch], least_cosine: float) -> Iterator[pa.RecordBatch]:
     """Hold the vectors at home in a block against those sent there, batch by batch."""
     key, home = None, []
@@ -132,42 +202,7 @@ def near_vectors(
         .withColumn("group", F.xxhash64("label", F.size("vector")))
     )
 
-    sizes = points.groupBy("group").agg(F.count("*").alias("size"))
-    total = points.count()
-    pivots_due = F.least(F.lit(GROUP_PIVOTS), F.floor(F.col("size") / BLOCK), F.floor(F.col("size") * ALL_PIVOTS / max(total, 1)))
-    large = checkpointed(sizes.where(F.col("size") > BLOCK).withColumn("pivots", F.greatest(F.lit(1), pivots_due)))
-    by_chance = Window.partitionBy("group").orderBy(F.xxhash64("node"), "node")
-    drawn = points.join(large, "group").withColumn("turn", F.row_number().over(by_chance)).where(f"turn <= {GROUP_PIVOTS} and turn <= pivots and pivots > 1")
-    pivots: dict[int, list] = {}
-    for group, vector in drawn.select("group", "vector").collect():  # at most ALL_PIVOTS
-        pivots.setdefault(group, []).append(vector)
-    pivots = {group: np.array(v) / np.linalg.norm(v, axis=1, keepdims=True) for group, v in pivots.items()}
-
-    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), BLOCK):
-                part = batch.slice(at, BLOCK)
-                groups, blocks = part.column(0).to_numpy(), part.column(4).to_numpy()
-                for group in np.unique(groups):
-                    own = np.flatnonzero(groups == group)
-                    some = part.take(pa.array(own))
-                    home, reached = np.zeros(len(own), int), np.ones((len(own), 1), bool)
-                    if group in pivots:
-                        home, reached = cells_in_reach(_matrix(some.column(3)), pivots[group], radius)
-                    count = int(blocks[own[0]])
-                    sent, cell = np.nonzero(reached)
-                    sent, cell, block = np.repeat(sent, count), np.repeat(cell, count), np.tile(np.arange(count), len(sent))
-                    own_block = (some.column(1).to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(count)
-                    index = pa.array(np.concatenate([np.arange(len(own)), sent]))
-                    marks = np.arange(len(index)) >= len(own)
-                    yield pa.RecordBatch.from_arrays([
-                        some.column(0).take(index), pa.array(np.concatenate([home, cell]), pa.int32()),
-                        pa.array(np.concatenate([own_block.astype(int), block]), pa.int32()), pa.array(marks),
-                        *(some.column(i).take(index) for i in (1, 2, 3)),
-                    ], schema=ARROW_DEALT)
-
-    blocks = F.coalesce(F.ceil(F.col("size") / F.col("pivots") / BLOCK), F.lit(1)).cast("long").alias("blocks")
-    dealt = points.join(broadcast_if_small(large), "group", "left").select("group", "node", "copies", "vector", blocks).mapInArrow(deal, DEALT)
+    dealt = dealt_to_cells(points, radius)
     key = ["group", "cell", "block"]
     ordered = dealt.repartition(*key).sortWithinPartitions(*key, "visitor")
     found = checkpointed(ordered.mapInArrow(lambda batches: _join_cells(batches, least_cosine), "node bigint, linked bigint, links bigint"))

@@ -9,6 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from recordstats.llm import metric_join
 from recordstats.llm.ball_hash import drop_near_duplicates, fingerprint_links, near_duplicates, simhash
 from recordstats.llm.components import connected_components
 from recordstats.llm.content_sort import drop_equal_texts, equal_texts
@@ -147,6 +148,21 @@ def test_vectors_are_dealt_to_every_cell_in_reach():
         assert reached[a, home[b]]
 
 
+def test_a_crowded_cell_is_split_into_blocks(spark, monkeypatch):
+    """Nearly all vectors lie around one point, so one cell holds them; small blocks stand in for a large table."""
+    monkeypatch.setattr(metric_join, "BLOCK", 32)
+    draw = np.random.default_rng(9)
+    vectors = np.concatenate([draw.normal(size=6) + draw.normal(size=(500, 6)) * 0.08, draw.normal(size=(140, 6))])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    points = spark.createDataFrame([(1, i, 1, v.tolist()) for i, v in enumerate(unit)], "group bigint, node bigint, copies bigint, vector array<double>")
+    dealt = metric_join.dealt_to_cells(points, math.sqrt(2 - 2 * 0.98)).where("not visitor").groupBy("cell", "block").count().collect()
+    assert sum(r["count"] for r in dealt) == 640 and max(r["count"] for r in dealt) < 64 and len({r.cell for r in dealt}) > 5
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>, label int")
+    close = unit @ unit.T >= 0.98
+    lowest = _components(range(640), [(a, b) for a, b in zip(*map(np.ndarray.tolist, np.nonzero(close))) if a < b])
+    assert {tuple(r) for r in near_vectors(table).collect()} == {(i, int(close[i].sum()) - 1, lowest[i]) for i in range(640)}
+
+
 def test_removed_bytes_match_brute_force(spark):
     window, draw = 130, random.Random(11)
     letters = lambda n: "".join(draw.choice("abcdé ") for _ in range(n))
