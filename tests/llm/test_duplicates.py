@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from recordstats.llm import metric_join
+from recordstats.llm import components, metric_join
 from recordstats.llm.ball_hash import drop_near_duplicates, fingerprint_links, near_duplicates, simhash
 from recordstats.llm.components import connected_components
 from recordstats.llm.content_sort import drop_equal_texts, equal_texts
@@ -110,7 +110,9 @@ def test_near_duplicates_name_the_smallest_id(spark, tmp_path):
     assert drop_near_duplicates(stored).count() == len({c for _, c in found.values()})
 
 
-def test_components_of_a_long_path_and_a_hub(spark):
+@pytest.mark.parametrize("hubs", [components.HUBS, 10])
+def test_components_of_a_long_path_and_a_hub(spark, monkeypatch, hubs):
+    monkeypatch.setattr(components, "HUBS", hubs)  # with 10, the hub is joined apart from the path
     path = [(i, i + 1) for i in range(200)]
     hub = [(1000, i) for i in range(1001, 1300)]
     links = [*path, *hub, (5000, 5000), (None, 3)]
