@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 from hashlib import sha256
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from recordstats.llm.licenses import KEYWORDS, PHRASES, RULES, license_statements
 from recordstats.llm.manifest import dataset_manifest, folded, row_digest
 from recordstats.llm.phrases import collocations
+from recordstats.session import shared_scratch
 
 DOCS = "doc_id bigint, source string, lang string, text string, phrase string, row string"
 
@@ -53,6 +55,17 @@ def test_phrases_match_counting_everything(spark):
     assert found == best_phrases([(r[2], r[3]) for r in rows], 10, 50)
 
 
+def test_phrase_mining_stores_counts_but_no_copy_of_the_texts(spark):
+    draw = random.Random(8)
+    words = ["".join(draw.choices("abcdefghij", k=5)) for _ in range(50)]
+    rows = [(i, "s", "en", " ".join(draw.choices(words, k=200)), "p", "r") for i in range(2000)]
+    scratch = Path(shared_scratch(spark).removeprefix("file:"))
+    before = set(scratch.rglob("*"))
+    assert collocations(spark.createDataFrame(rows, DOCS)).count() == 2000
+    stored = sum(f.stat().st_size for f in scratch.rglob("*") if f not in before and f.is_file())
+    assert 0 < stored < sum(len(r[3]) for r in rows) / 10
+
+
 @pytest.mark.parametrize("operator", [
     collocations, license_statements, lambda docs: dataset_manifest(docs.select("doc_id", "source", row_digest(F.col("text")).alias("leaf")))
 ])
