@@ -2,16 +2,18 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from hashlib import sha256
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from recordstats.llm.licenses import KEYWORDS, PHRASES, RULES, license_statements
 from recordstats.llm.manifest import dataset_manifest, folded, row_digest
-from recordstats.llm.phrases import collocations
+from recordstats.llm.phrases import Occurrences, _blocks, collocations
 from recordstats.session import shared_scratch
 
 DOCS = "doc_id bigint, source string, lang string, text string, phrase string, row string"
@@ -55,6 +57,21 @@ def test_phrases_match_counting_everything(spark):
     assert found == best_phrases([(r[2], r[3]) for r in rows], 10, 50)
 
 
+def test_phrase_mining_takes_little_memory_for_many_texts_at_once():
+    draw = random.Random(9)
+    words = ["".join(draw.choices("abcdefghij", k=5)) for _ in range(5000)]
+    texts = ["short"] * 3000 + [" ".join(draw.choices(words, k=2000)) for _ in range(1000)]
+    batch = pa.RecordBatch.from_arrays([pa.repeat("en", len(texts)), pa.array(texts)], ["lang", "text"])
+    tracemalloc.start()
+    try:
+        found = sum(len(Occurrences(lang, block).places) for lang, block in _blocks([batch]))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == 3000 + 1000 * 2000
+    assert most < 2 * batch.nbytes
+
+
 def test_phrase_mining_stores_counts_but_no_copy_of_the_texts(spark):
     draw = random.Random(8)
     words = ["".join(draw.choices("abcdefghij", k=5)) for _ in range(50)]
